@@ -55,14 +55,13 @@ DAY_LAYOUT = ("event_date", "event_type")
 
 
 def layout_by_day(fact_with_date: DataFrame) -> DataFrame:
-    """Range-partition rows by (event_date, event_type, event_id) before a
-    write partitioned by day and type.
+    """Cluster rows by (event_date, event_type) before a write partitioned by them.
 
-    Each task then writes one contiguous key range, so a folder gets a few
-    files instead of one per task, and a day far busier than the rest is split
-    over several tasks by the sampled range bounds instead of landing in one.
+    A rebalance hint shuffles rows so each folder is written by few tasks
+    (few files per folder), and adaptive execution splits a day far busier
+    than the rest over several tasks instead of one, without a sampling pass.
     """
-    return fact_with_date.repartitionByRange(*DAY_LAYOUT, "event_id")
+    return fact_with_date.hint("rebalance", *DAY_LAYOUT)
 
 
 def daily_event_counts(fact: DataFrame) -> DataFrame:

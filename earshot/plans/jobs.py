@@ -313,3 +313,95 @@ def user_country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.column_changes(_episode_history(spark, data_dir), "episode_id", "title")
+
+
+# ---- incremental maintenance -------------------------------------------------------------------
+
+# Rows loaded before this instant form the first load; the rest arrive later.
+FIRST_LOAD_BEFORE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def _split_loads(spark: SparkSession, data_dir: str) -> tuple[Models, DataFrame, DataFrame]:
+    m = Models(spark, data_dir)
+    loaded = F.col("source_file_loaded_at")
+    first = staging.stage_events(m.raw.where(loaded < F.lit(FIRST_LOAD_BEFORE)))
+    later = staging.stage_events(m.raw.where(loaded >= F.lit(FIRST_LOAD_BEFORE)))
+    return m, first, later
+
+
+def append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact built over the first load, then only new keys of later loads appended."""
+    from earshot.plans import incremental
+    _, first, later = _split_loads(spark, data_dir)
+    store = _store(spark, "incremental")
+    incremental.append_fact(store, first)
+    return incremental.append_fact(store, later)
+
+
+def upsert_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-laid-out fact over the first load, then only days with new events rebuilt."""
+    from earshot.plans import incremental
+    _, first, later = _split_loads(spark, data_dir)
+    store = _store(spark, "incremental")
+    store.save(fact_ops.layout_by_day(fact_ops.with_event_date(fact_ops.fact_events(first))), "fact_by_day",
+               partition_by=fact_ops.DAY_LAYOUT)
+    return incremental.upsert_changed_days(store, later)
+
+
+def refresh_sessions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions over the first load, then users touched by later loads recomputed."""
+    from earshot.plans import incremental
+    m, first, later = _split_loads(spark, data_dir)
+    store = _store(spark, "incremental")
+    first_sessions = sess.sessionize(first)
+    incremental.store_by_key(store, first_sessions, "sessions", "user_id", 64)
+    incremental.store_by_key(store, sess.user_session_metrics(first_sessions), "user_session_metrics", "user_id", 64)
+    return incremental.refresh_sessions(store, m.staged, later)
+
+
+def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episode engagement over the first load, then touched episodes recomputed."""
+    from earshot.plans import incremental
+    m, first, later = _split_loads(spark, data_dir)
+    store = _store(spark, "incremental")
+    incremental.store_by_key(store, engagement.episode_engagement(first, ordered=False), "episode_engagement",
+                             "episode_id", 64)
+    return incremental.refresh_engagement(store, m.staged, later)
+
+
+# ---- whole builds ------------------------------------------------------------------------------
+
+def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 declared checks over one build of every model."""
+    from earshot.plans import build
+    m = Models(spark, data_dir)
+    store = _store(spark, "build")
+    b = build.build_models(spark, m.raw, raw_tables.raw_users(spark, data_dir),
+                           raw_tables.raw_episodes(spark, data_dir), store)
+    return build.record_checks(b.checks, store)
+
+
+def transform_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every model from the raw tables as they stand, store the marts, run the checks."""
+    from earshot.plans import build
+    m = Models(spark, data_dir)
+    return build.transform_and_test(spark, m.raw, raw_tables.raw_users(spark, data_dir),
+                                    raw_tables.raw_episodes(spark, data_dir), _store(spark, "build"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw tables, rebuild, check, and export the KPI marts if all checks pass."""
+    from earshot.plans import build
+    store = _store(spark, "refresh")
+    return build.full_refresh(spark, raw_tables.raw_event_files(spark, data_dir),
+                              raw_tables.raw_users(spark, data_dir), raw_tables.raw_episodes(spark, data_dir),
+                              store, f"{store.root}/exports")
+
+
+def export_kpi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both KPI marts exported as header CSV; one row per export read back."""
+    from earshot.plans import build
+    m = Models(spark, data_dir)
+    root = f"{_store(spark, 'exports').root}"
+    build.export_kpis(engagement.episode_engagement(m.staged, ordered=False), m.session_metrics, root)
+    return build.export_report(spark, root)
