@@ -73,9 +73,11 @@ def land_event_files(spark: SparkSession, loads: Sequence[str], store: TableStor
         return spark.createDataFrame([], "source_file_name string, source_file_loaded_at timestamp, rows long")
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamped = stamp_loads(spark, read_event_lines(spark, loads), loads, loaded_at).select(*RAW_COLUMNS)
-    classified = classify_lines(stamped).select(*RAW_COLUMNS, "line_kind")
+    # Both appends read the labelled lines; keep them so the files are read once.
+    classified = classify_lines(stamped).select(*RAW_COLUMNS, "line_kind").persist()
     store.append(classified.where(F.col("line_kind") == DEAD_LETTER).select(*RAW_COLUMNS), dead_letter_table)
     store.append(classified.where(F.col("line_kind") == JSON).select(*RAW_COLUMNS), table)
+    classified.unpersist()
     lo = loaded_at if loaded_at.tzinfo else loaded_at.replace(tzinfo=dt.timezone.utc)
     hi = lo + dt.timedelta(microseconds=len(loads))
     landed = store.load(table).where(F.col("source_file_loaded_at").between(F.lit(lo), F.lit(hi)))

@@ -23,3 +23,8 @@ SEED_CSV_OPTIONS = {
 def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a seed CSV with a declared schema; a malformed line fails the load."""
     return spark.read.options(**SEED_CSV_OPTIONS).schema(schema).csv(path)
+
+
+def load_seed(spark: SparkSession, path: str, schema: T.StructType, store, name: str):
+    """Replace the seed table ``name`` in ``store`` with the CSV at ``path``."""
+    return store.save(read_seed_csv(spark, path, schema), name)
