@@ -72,6 +72,41 @@ def is_single_json_value(data: Column | str) -> Column:
         .otherwise(as_object.isNotNull())
 
 
+def nothing_after_value(data: Column | str) -> Column:
+    """For text that starts with a valid JSON value: True when nothing but
+    whitespace follows it.
+
+    The same two wrappings as ``is_single_json_value``, counted by Spark's
+    token-streaming JSON functions, which skip over values without building
+    them and so cost a fraction of a full parse.
+    """
+    d = _col(data)
+    one_element = F.coalesce(F.json_array_length(F.concat(F.lit("["), d, F.lit("]"))) == 1, F.lit(False))
+    as_object = F.json_object_keys(F.concat(F.lit('{"k":'), d, F.lit("}")))
+    return F.when(~one_element, F.lit(False)) \
+        .when(~d.contains("]"), F.lit(True)) \
+        .otherwise(as_object.isNotNull())
+
+
+# Strict RFC 8259 reading for the field parse: no single quotes, no NaN, no
+# raw control characters; anything else is reported in CORRUPT.
+CORRUPT = "_corrupt_record"
+STRICT_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedControlChars": "false",
+}
+
+
+def event_fields_checked(data: Column | str) -> Column:
+    """The payload fields as text plus ``_corrupt_record``, which is NULL
+    exactly when the text starts with a well-formed JSON object."""
+    schema = T.StructType([*PAYLOAD_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(_col(data), schema, STRICT_JSON_OPTIONS)
+
+
 def event_fields(data: Column | str) -> Column:
     """Struct of the five payload fields as text (see the module docstring)."""
     return F.from_json(_col(data), PAYLOAD_SCHEMA)

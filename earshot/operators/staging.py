@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from earshot.functions.keys import surrogate_key
 from earshot.functions.payload import (
+    CORRUPT,
     EVENT_TYPES,
-    event_fields,
+    event_fields_checked,
+    nothing_after_value,
     has_timestamp_shape,
     is_blank_line,
     is_single_json_value,
@@ -77,16 +79,20 @@ def classify_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
     payload fields as text) and ``issue_type`` (NULL for a valid event).
 
     Raw columns are kept, so file-level reports can group the labels. Each
-    line is parsed once for its fields and once more (twice for lines that
-    contain ``]``) to judge that it is exactly one JSON value.
+    line is parsed once in full, for its fields; that parse also tells
+    whether the line starts with a well-formed object. For those, a cheap
+    token count confirms that nothing follows the object; only lines that are
+    not objects (arrays, bare null, broken text) take the full validity test.
     """
     data = F.col("data")
+    parsed = _evaluated_once(raw, event_fields_checked(data).alias("f"))
+    f = F.col("f")
+    json_ok = F.when(f[CORRUPT].isNull(), nothing_after_value(data)).otherwise(is_single_json_value(data))
     kind = (F.when(is_blank_line(data), F.lit(BLANK))
-            .when(~is_single_json_value(data), F.lit(DEAD_LETTER))
+            .when(~json_ok, F.lit(DEAD_LETTER))
             .otherwise(F.lit(JSON)))
-    labelled = _evaluated_once(raw, kind.alias("line_kind"), event_fields(data).alias("f"))
-    issue = F.when(F.col("line_kind") == JSON, issue_type(F.col("f"), strict))
-    return _evaluated_once(labelled, issue.alias("issue_type"))
+    labelled = _evaluated_once(parsed, kind.alias("line_kind"), issue_type(f, strict).alias("__rule"))
+    return labelled.withColumn("issue_type", F.when(F.col("line_kind") == JSON, F.col("__rule"))).drop("__rule")
 
 
 def _typed_event_columns() -> list[Column]:
