@@ -1,6 +1,6 @@
 """Reading and judging one raw event line.
 
-A landed line is judged in three steps:
+A landed line is sorted in three steps:
 
 * blank: only whitespace, never landed;
 * dead letter: not exactly one JSON value (RFC 8259) with optional surrounding

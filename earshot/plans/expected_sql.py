@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+"""Expected results in SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each constant is a complete statement over the raw tables registered as
 views under their own names (raw_event_files, raw_users, raw_episodes,
@@ -37,7 +37,7 @@ fields AS (
     FROM json_lines l LEFT JOIN members m ON l.rid = m.rid
     GROUP BY l.rid, l.data, l.source_file_loaded_at, l.source_file_name
 ),
-judged AS (
+classified AS (
     SELECT *,
         CASE
             WHEN event_type IS NULL THEN 'missing_event_type'
@@ -60,7 +60,7 @@ staged AS (
         CAST(regexp_extract("timestamp", '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?') AS TIMESTAMP) AS event_ts,
         event_type, CAST(duration AS INTEGER) AS duration,
         source_file_loaded_at, source_file_name
-    FROM judged WHERE issue_type IS NULL
+    FROM classified WHERE issue_type IS NULL
 ),
 fact AS (
     SELECT event_id, min(event_ts) AS event_ts, min(user_id) AS user_id, min(episode_id) AS episode_id,
@@ -104,7 +104,7 @@ SELECT event_id, user_id, episode_id, event_ts, event_type, duration FROM staged
 
 QUARANTINED_EVENTS_SQL = EVENT_CTES + r"""
 SELECT regexp_replace(data, '\r$', '') AS data, user_id, episode_id, "timestamp", event_type, duration, issue_type
-FROM judged WHERE issue_type IS NOT NULL
+FROM classified WHERE issue_type IS NOT NULL
 """
 
 DEAD_LETTER_LINES_SQL = r"""
@@ -137,11 +137,11 @@ ORDER BY completion_rate DESC, episode_id LIMIT 10
 """
 
 QUARANTINE_COUNTS_BY_REASON_SQL = EVENT_CTES + """
-SELECT issue_type, CAST(count(*) AS BIGINT) AS rows FROM judged WHERE issue_type IS NOT NULL GROUP BY issue_type
+SELECT issue_type, CAST(count(*) AS BIGINT) AS rows FROM classified WHERE issue_type IS NOT NULL GROUP BY issue_type
 """
 
 DISALLOWED_EVENT_TYPE_COUNTS_SQL = EVENT_CTES + """
-SELECT event_type, CAST(count(*) AS BIGINT) AS rows FROM judged
+SELECT event_type, CAST(count(*) AS BIGINT) AS rows FROM classified
 WHERE issue_type IS NOT NULL AND event_type IS NOT NULL AND event_type NOT IN ('play', 'pause', 'seek', 'complete')
 GROUP BY event_type
 """

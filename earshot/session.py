@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes. Timestamps are wall-clock (no zone) and load
 # times are UTC, so the session zone is pinned. A JSON payload may repeat a key
-# (the last one wins), which the variant parser must accept to judge validity.
+# (the last one wins), which the variant parser must accept when it checks a line.
 PIPELINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",

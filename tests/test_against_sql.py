@@ -5,7 +5,7 @@ import os
 import pytest
 
 from earshot.plans import jobs
-from earshot.plans import reference_sql as sql
+from earshot.plans import expected_sql as sql
 from tests.compare import diff
 
 CASES = {

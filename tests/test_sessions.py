@@ -1,4 +1,4 @@
-"""Sessionization against a brute-force reference on generated timelines."""
+"""Sessionization compared with a brute-force version on generated timelines."""
 
 import datetime as dt
 import hashlib
