@@ -285,3 +285,112 @@ SELECT user_id, signup_date, country, valid_from,
     lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) IS NULL AS is_current
 FROM starts
 """
+
+EPISODE_HISTORY_CTES = """
+WITH picked_rows AS (
+    SELECT episode_id, extract_date,
+        arg_min(struct_pack(p := podcast_id, t := title, r := release_date, d := duration_seconds),
+                (podcast_id IS NULL, podcast_id, title IS NULL, title, release_date IS NULL, release_date,
+                 duration_seconds IS NULL, duration_seconds)) AS x
+    FROM episode_extracts GROUP BY episode_id, extract_date
+),
+picked AS (
+    SELECT episode_id, extract_date, x.p AS podcast_id, x.t AS title, x.r AS release_date, x.d AS duration_seconds
+    FROM picked_rows
+),
+marked AS (
+    SELECT *, lag(podcast_id) OVER w AS p1, lag(title) OVER w AS p2, lag(release_date) OVER w AS p3,
+        lag(duration_seconds) OVER w AS p4, row_number() OVER w AS n
+    FROM picked WINDOW w AS (PARTITION BY episode_id ORDER BY extract_date)
+),
+starts AS (
+    SELECT episode_id, podcast_id, title, release_date, duration_seconds, extract_date AS valid_from FROM marked
+    WHERE n = 1 OR p1 IS DISTINCT FROM podcast_id OR p2 IS DISTINCT FROM title
+       OR p3 IS DISTINCT FROM release_date OR p4 IS DISTINCT FROM duration_seconds
+),
+history AS (
+    SELECT episode_id, podcast_id, title, release_date, duration_seconds, valid_from,
+        lead(valid_from) OVER (PARTITION BY episode_id ORDER BY valid_from) AS valid_to,
+        lead(valid_from) OVER (PARTITION BY episode_id ORDER BY valid_from) IS NULL AS is_current
+    FROM starts
+)
+"""
+
+EPISODE_HISTORY_SQL = EPISODE_HISTORY_CTES + """
+SELECT * FROM history
+"""
+
+EPISODE_TITLE_EDITS_SQL = EPISODE_HISTORY_CTES + """
+, pairs AS (
+    SELECT episode_id, valid_from AS changed_on, lag(title) OVER w AS old_title, title AS new_title,
+        row_number() OVER w AS n
+    FROM history WINDOW w AS (PARTITION BY episode_id ORDER BY valid_from)
+)
+SELECT episode_id, changed_on, old_title, new_title FROM pairs WHERE n > 1 AND old_title IS DISTINCT FROM new_title
+"""
+
+USER_COUNTRY_MOVES_SQL = "WITH user_history AS (" + USER_HISTORY_SQL + """),
+pairs AS (
+    SELECT user_id, valid_from AS changed_on, lag(country) OVER w AS old_country, country AS new_country,
+        row_number() OVER w AS n
+    FROM user_history WINDOW w AS (PARTITION BY user_id ORDER BY valid_from)
+)
+SELECT user_id, changed_on, old_country, new_country FROM pairs WHERE n > 1 AND old_country IS DISTINCT FROM new_country
+"""
+
+EVENTS_WITH_USER_AS_OF_SQL = EVENT_CTES + ", user_history AS (" + USER_HISTORY_SQL + """)
+SELECT f.event_id, f.user_id, f.event_ts, h.country, h.signup_date, h.valid_from
+FROM fact f LEFT JOIN user_history h
+  ON h.user_id = f.user_id AND CAST(h.valid_from AS TIMESTAMP) <= f.event_ts
+ AND (h.valid_to IS NULL OR CAST(h.valid_to AS TIMESTAMP) > f.event_ts)
+"""
+
+EVENTS_WITH_EPISODE_AS_OF_SQL = EVENT_CTES + ", episode_history AS (" + EPISODE_HISTORY_CTES.replace(
+    "WITH picked_rows", "WITH picked_rows", 1) + " SELECT * FROM history" + """)
+SELECT f.event_id, f.episode_id, f.event_ts, h.podcast_id, h.title, h.duration_seconds, h.valid_from
+FROM fact f LEFT JOIN episode_history h
+  ON h.episode_id = f.episode_id AND CAST(h.valid_from AS TIMESTAMP) <= f.event_ts
+ AND (h.valid_to IS NULL OR CAST(h.valid_to AS TIMESTAMP) > f.event_ts)
+"""
+
+ENRICHED_EVENTS_SQL = EVENT_CTES + """
+SELECT f.event_id, f.event_ts, f.user_id, f.episode_id, f.event_type, f.duration, u.country, u.signup_date,
+    e.podcast_id, e.title, e.release_date, e.duration_seconds
+FROM fact f LEFT JOIN raw_users u ON u.user_id = f.user_id LEFT JOIN raw_episodes e ON e.episode_id = f.episode_id
+"""
+
+CALENDAR_SQL = EVENT_CTES + """
+, bounds AS (SELECT CAST(min(event_ts) AS DATE) AS lo, CAST(max(event_ts) AS DATE) AS hi FROM fact)
+SELECT CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+    CAST(day(d) AS INTEGER) AS day_of_month, CAST(isodow(d) AS INTEGER) AS iso_weekday
+FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+WHERE lo IS NOT NULL
+"""
+
+LATE_EVENTS_SQL = EVENT_CTES + """
+SELECT event_id, source_file_name, source_file_loaded_at, event_ts,
+    CAST(floor((epoch_us(source_file_loaded_at) - epoch_us(CAST(event_ts AS TIMESTAMPTZ))) / 1000000.0) AS BIGINT)
+        AS lateness_seconds
+FROM staged
+WHERE floor((epoch_us(source_file_loaded_at) - epoch_us(CAST(event_ts AS TIMESTAMPTZ))) / 1000000.0) > 86400
+"""
+
+FILE_LOAD_REPORT_SQL = EVENT_CTES + r"""
+, per_line AS (
+    SELECT l.source_file_name, l.source_file_loaded_at,
+        CASE WHEN NOT regexp_matches(l.data, '\S') THEN 'blank'
+             WHEN NOT json_valid(l.data) THEN 'dead'
+             WHEN c.issue_type IS NULL THEN 'staged' ELSE 'quarantined' END AS kind
+    FROM lines l LEFT JOIN classified c ON c.rid = l.rid
+)
+SELECT source_file_name, source_file_loaded_at, CAST(count(*) AS BIGINT) AS lines,
+    CAST(count(*) FILTER (WHERE kind = 'blank') AS BIGINT) AS blank,
+    CAST(count(*) FILTER (WHERE kind = 'dead') AS BIGINT) AS dead_letters,
+    CAST(count(*) FILTER (WHERE kind = 'staged') AS BIGINT) AS staged,
+    CAST(count(*) FILTER (WHERE kind = 'quarantined') AS BIGINT) AS quarantined
+FROM per_line GROUP BY source_file_name, source_file_loaded_at
+"""
+
+DEDUPLICATED_SESSIONS_SQL = EVENT_CTES.replace("    FROM staged\n),\nnumbered", "    FROM fact\n),\nnumbered") + """
+SELECT session_id, user_id, session_start, session_end, session_duration FROM sessions
+"""

@@ -29,6 +29,16 @@ CASES = {
     "snapshot_users": sql.USER_HISTORY_SQL,
     "refresh_sessions_incremental": sql.LISTENING_SESSIONS_SQL,
     "upsert_changed_days": sql.FACT_BY_DAY_SQL,
+    "snapshot_episodes": sql.EPISODE_HISTORY_SQL,
+    "episode_title_edits": sql.EPISODE_TITLE_EDITS_SQL,
+    "user_country_moves": sql.USER_COUNTRY_MOVES_SQL,
+    "events_with_user_as_of": sql.EVENTS_WITH_USER_AS_OF_SQL,
+    "events_with_episode_as_of": sql.EVENTS_WITH_EPISODE_AS_OF_SQL,
+    "enrich_events": sql.ENRICHED_EVENTS_SQL,
+    "dim_date": sql.CALENDAR_SQL,
+    "late_events": sql.LATE_EVENTS_SQL,
+    "file_load_report": sql.FILE_LOAD_REPORT_SQL,
+    "user_sessions_deduplicated": sql.DEDUPLICATED_SESSIONS_SQL,
 }
 
 
