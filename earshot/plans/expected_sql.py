@@ -394,3 +394,21 @@ FROM per_line GROUP BY source_file_name, source_file_loaded_at
 DEDUPLICATED_SESSIONS_SQL = EVENT_CTES.replace("    FROM staged\n),\nnumbered", "    FROM fact\n),\nnumbered") + """
 SELECT session_id, user_id, session_start, session_end, session_duration FROM sessions
 """
+
+# The fact after appending the keys of loads from 2024-03-01 onward to the
+# fact of earlier loads: earlier keys keep their earlier duration.
+APPEND_FACT_SQL = EVENT_CTES + """
+, first_fact AS (
+    SELECT event_id, min(event_ts) AS event_ts, min(user_id) AS user_id, min(episode_id) AS episode_id,
+        min(event_type) AS event_type, max(duration) AS duration
+    FROM staged WHERE source_file_loaded_at < TIMESTAMPTZ '2024-03-01 00:00:00+00' GROUP BY event_id
+),
+later_fact AS (
+    SELECT event_id, min(event_ts) AS event_ts, min(user_id) AS user_id, min(episode_id) AS episode_id,
+        min(event_type) AS event_type, max(duration) AS duration
+    FROM staged WHERE source_file_loaded_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00' GROUP BY event_id
+)
+SELECT * FROM first_fact
+UNION ALL
+SELECT * FROM later_fact WHERE event_id NOT IN (SELECT event_id FROM first_fact)
+"""

@@ -39,6 +39,7 @@ CASES = {
     "late_events": sql.LATE_EVENTS_SQL,
     "file_load_report": sql.FILE_LOAD_REPORT_SQL,
     "user_sessions_deduplicated": sql.DEDUPLICATED_SESSIONS_SQL,
+    "append_fact": sql.APPEND_FACT_SQL,
 }
 
 
