@@ -81,6 +81,16 @@ def count_events(fact_by_day: DataFrame, event_date: dt.date | str, event_type:
         F.lit(day).alias("event_date"), F.lit(event_type).alias("event_type"), F.col("events"))
 
 
+# Parquet writer options for a fact read mostly by listener: a bloom filter on
+# user_id lets a point look-up skip row groups whose min/max range covers the id.
+USER_LOOKUP_OPTIONS = {"parquet.bloom.filter.enabled#user_id": "true"}
+
+
+def for_user_lookup(fact: DataFrame) -> DataFrame:
+    """Sort each output file by user_id so row-group statistics are tight."""
+    return fact.sortWithinPartitions("user_id")
+
+
 def user_events(fact: DataFrame, user_id: str) -> DataFrame:
     """All fact rows of one listener (exact text match, pushed to the scan)."""
     return fact.where(F.col("user_id") == F.lit(user_id)).select(*FACT_COLUMNS)

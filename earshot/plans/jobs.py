@@ -232,7 +232,8 @@ def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_events_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One listener's fact rows, read from the stored fact with the filter pushed to the scan."""
-    stored = _store(spark, "fact").save(Models(spark, data_dir).fact.sortWithinPartitions("user_id"), "fact")
+    stored = _store(spark, "fact").save(fact_ops.for_user_lookup(Models(spark, data_dir).fact), "fact",
+                                        options=fact_ops.USER_LOOKUP_OPTIONS)
     return fact_ops.user_events(stored, LOOKUP_USER)
 
 

@@ -22,9 +22,10 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
+             options: dict[str, str] | None = None) -> DataFrame:
         """Replace the table with ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
