@@ -412,3 +412,64 @@ SELECT * FROM first_fact
 UNION ALL
 SELECT * FROM later_fact WHERE event_id NOT IN (SELECT event_id FROM first_fact)
 """
+
+# The 24 declared checks of one build over the raw tables.
+CHECK_RESULTS_SQL = EVENT_CTES + """
+, quarantined AS (SELECT issue_type FROM classified WHERE issue_type IS NOT NULL),
+results AS (
+    SELECT 'stage_events' AS "table", 'event_id' AS "column", 'not_null' AS "check", count(*) FILTER (WHERE event_id IS NULL) AS failures FROM staged
+    UNION ALL SELECT 'stage_events', 'user_id', 'not_null', count(*) FILTER (WHERE user_id IS NULL) FROM staged
+    UNION ALL SELECT 'stage_events', 'episode_id', 'not_null', count(*) FILTER (WHERE episode_id IS NULL) FROM staged
+    UNION ALL SELECT 'stage_events', 'event_ts', 'not_null', count(*) FILTER (WHERE event_ts IS NULL) FROM staged
+    UNION ALL SELECT 'stage_events', 'event_type', 'accepted_values',
+        count(DISTINCT event_type) FILTER (WHERE event_type NOT IN ('play', 'pause', 'seek', 'complete')) FROM staged
+    UNION ALL SELECT 'quarantine_events', 'issue_type', 'accepted_values',
+        count(DISTINCT issue_type) FILTER (WHERE issue_type NOT IN ('missing_event_type', 'invalid_event_type',
+            'missing_timestamp', 'malformed_timestamp', 'missing_user_id', 'missing_episode_id', 'other_issue'))
+        FROM quarantined
+    UNION ALL SELECT 'stage_users', 'user_id', 'not_null', count(*) FILTER (WHERE user_id IS NULL) FROM raw_users
+    UNION ALL SELECT 'stage_episodes', 'episode_id', 'not_null', count(*) FILTER (WHERE episode_id IS NULL) FROM raw_episodes
+    UNION ALL SELECT 'stage_episodes', 'podcast_id', 'not_null', count(*) FILTER (WHERE podcast_id IS NULL) FROM raw_episodes
+    UNION ALL SELECT 'dim_episodes', 'Episode ID', 'unique', count(*) FROM (
+        SELECT episode_id FROM raw_episodes WHERE episode_id IS NOT NULL GROUP BY episode_id HAVING count(*) > 1)
+    UNION ALL SELECT 'dim_episodes', 'Episode ID', 'not_null', count(*) FILTER (WHERE episode_id IS NULL) FROM raw_episodes
+    UNION ALL SELECT 'dim_episodes', 'Podcast ID', 'not_null', count(*) FILTER (WHERE podcast_id IS NULL) FROM raw_episodes
+    UNION ALL SELECT 'dim_episodes', 'Duration (seconds)', 'not_null', count(*) FILTER (WHERE duration_seconds IS NULL) FROM raw_episodes
+    UNION ALL SELECT 'dim_users', 'User ID', 'unique', count(*) FROM (
+        SELECT user_id FROM raw_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1)
+    UNION ALL SELECT 'dim_users', 'User ID', 'not_null', count(*) FILTER (WHERE user_id IS NULL) FROM raw_users
+    UNION ALL SELECT 'fact_events', 'Event ID', 'unique', count(*) FROM (
+        SELECT event_id FROM fact WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)
+    UNION ALL SELECT 'fact_events', 'Event ID', 'not_null', count(*) FILTER (WHERE event_id IS NULL) FROM fact
+    UNION ALL SELECT 'fact_events', 'Event Timestamp', 'not_null', count(*) FILTER (WHERE event_ts IS NULL) FROM fact
+    UNION ALL SELECT 'fact_events', 'User ID', 'not_null', count(*) FILTER (WHERE user_id IS NULL) FROM fact
+    UNION ALL SELECT 'fact_events', 'Episode ID', 'not_null', count(*) FILTER (WHERE episode_id IS NULL) FROM fact
+    UNION ALL SELECT 'fact_events', 'Event Type', 'accepted_values',
+        count(DISTINCT event_type) FILTER (WHERE event_type NOT IN ('play', 'pause', 'seek', 'complete')) FROM fact
+    UNION ALL SELECT 'fact_events', 'Event Timestamp', 'accepted_range',
+        count(*) FILTER (WHERE event_ts < TIMESTAMP '2024-01-01 00:00:00') FROM fact
+    UNION ALL SELECT 'fact_events', 'User ID', 'relationships', count(*) FROM fact
+        WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM raw_users WHERE user_id IS NOT NULL)
+    UNION ALL SELECT 'fact_events', 'Episode ID', 'relationships', count(*) FROM fact
+        WHERE episode_id IS NOT NULL AND episode_id NOT IN (SELECT episode_id FROM raw_episodes WHERE episode_id IS NOT NULL)
+)
+SELECT "table", "column", "check", CAST(failures AS BIGINT) AS failures,
+    CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM results
+"""
+
+KPI_EXPORT_REPORT_SQL = EVENT_CTES + """
+, metrics AS (SELECT user_id FROM sessions GROUP BY user_id)
+SELECT 'mart_top_episodes' AS mart, 'episode_id,unique_plays,unique_completions,completion_rate' AS header,
+    CAST(count(*) AS BIGINT) AS rows FROM engagement
+UNION ALL
+SELECT 'mart_user_session_metrics', 'user_id,avg_session_duration,sessions,first_session_date,last_session_date',
+    CAST(count(*) AS BIGINT) FROM metrics
+"""
+
+RAW_RELOAD_COUNTS_SQL = r"""
+SELECT 'raw_event_files' AS "table", CAST(count(*) AS BIGINT) AS rows FROM raw_event_files
+WHERE regexp_matches(data, '\S') AND json_valid(data)
+UNION ALL SELECT 'raw_users', CAST(count(*) AS BIGINT) FROM raw_users
+UNION ALL SELECT 'raw_episodes', CAST(count(*) AS BIGINT) FROM raw_episodes
+"""

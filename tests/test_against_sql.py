@@ -40,6 +40,8 @@ CASES = {
     "file_load_report": sql.FILE_LOAD_REPORT_SQL,
     "user_sessions_deduplicated": sql.DEDUPLICATED_SESSIONS_SQL,
     "append_fact": sql.APPEND_FACT_SQL,
+    "check_results": sql.CHECK_RESULTS_SQL,
+    "export_kpi_csv": sql.KPI_EXPORT_REPORT_SQL,
 }
 
 
