@@ -37,12 +37,22 @@ def append_fact(store: TableStore, new_staged: DataFrame, name: str = "fact") ->
     absent); a key already stored keeps its row. Returns the stored fact."""
     new_fact = fact_ops.with_event_date(fact_ops.fact_events(new_staged))
     if store.exists(name):
-        current = store.load(name).select("event_date", "event_id")
-        new_fact = new_fact.join(current, ["event_date", "event_id"], "left_anti")
+        new_fact = new_fact.join(stored_keys_on_dates(store.load(name), new_fact), ["event_date", "event_id"],
+                                 "left_anti")
     store.append(new_fact.select(*fact_ops.FACT_COLUMNS, "event_date"), name, partition_by=("event_date",))
     return store.load(name).select(*fact_ops.FACT_COLUMNS)
 
 
+def stored_keys_on_dates(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """(event_date, event_id) of the stored fact, on the dates ``new_rows`` touch.
+
+    The semi-join on the partition column lets Spark prune the stored scan to
+    those dates' folders (dynamic partition pruning) before the anti-join.
+    """
+    dates = new_rows.select("event_date").distinct()
+    return stored.select("event_date", "event_id").join(dates, "event_date", "left_semi")
+
+
 def upsert_changed_days(store: TableStore, new_staged: DataFrame, name: str = "fact_by_day") -> DataFrame:
     """Rebuild only the (event_date, event_type) partitions of the day-laid-out
     fact that receive new events; other folders keep their files.

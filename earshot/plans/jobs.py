@@ -19,6 +19,7 @@ from earshot.operators import dimensions as dims
 from earshot.operators import fact as fact_ops
 from earshot.operators import sessions as sess
 from earshot.operators import staging
+from earshot.plans import build, incremental
 from earshot.plans.models import Models
 from earshot.session import scratch_dir
 from earshot.sources import raw as raw_tables
@@ -332,7 +333,6 @@ def _split_loads(spark: SparkSession, data_dir: str) -> tuple[Models, DataFrame,
 
 def append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact built over the first load, then only new keys of later loads appended."""
-    from earshot.plans import incremental
     _, first, later = _split_loads(spark, data_dir)
     store = _store(spark, "incremental")
     incremental.append_fact(store, first)
@@ -341,7 +341,6 @@ def append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-laid-out fact over the first load, then only days with new events rebuilt."""
-    from earshot.plans import incremental
     _, first, later = _split_loads(spark, data_dir)
     store = _store(spark, "incremental")
     store.save(fact_ops.layout_by_day(fact_ops.with_event_date(fact_ops.fact_events(first))), "fact_by_day",
@@ -351,7 +350,6 @@ def upsert_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_sessions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions over the first load, then users touched by later loads recomputed."""
-    from earshot.plans import incremental
     m, first, later = _split_loads(spark, data_dir)
     store = _store(spark, "incremental")
     first_sessions = sess.sessionize(first)
@@ -362,7 +360,6 @@ def refresh_sessions_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episode engagement over the first load, then touched episodes recomputed."""
-    from earshot.plans import incremental
     m, first, later = _split_loads(spark, data_dir)
     store = _store(spark, "incremental")
     incremental.store_by_key(store, engagement.episode_engagement(first, ordered=False), "episode_engagement",
@@ -374,7 +371,6 @@ def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 declared checks over one build of every model."""
-    from earshot.plans import build
     m = Models(spark, data_dir)
     store = _store(spark, "build")
     b = build.build_models(spark, m.raw, raw_tables.raw_users(spark, data_dir),
@@ -384,7 +380,6 @@ def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every model from the raw tables as they stand, store the marts, run the checks."""
-    from earshot.plans import build
     m = Models(spark, data_dir)
     return build.transform_and_test(spark, m.raw, raw_tables.raw_users(spark, data_dir),
                                     raw_tables.raw_episodes(spark, data_dir), _store(spark, "build"))
@@ -392,7 +387,6 @@ def transform_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the raw tables, rebuild, check, and export the KPI marts if all checks pass."""
-    from earshot.plans import build
     store = _store(spark, "refresh")
     return build.full_refresh(spark, raw_tables.raw_event_files(spark, data_dir),
                               raw_tables.raw_users(spark, data_dir), raw_tables.raw_episodes(spark, data_dir),
@@ -401,7 +395,6 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_kpi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both KPI marts exported as header CSV; one row per export read back."""
-    from earshot.plans import build
     m = Models(spark, data_dir)
     root = f"{_store(spark, 'exports').root}"
     build.export_kpis(engagement.episode_engagement(m.staged, ordered=False), m.session_metrics, root)

@@ -23,7 +23,7 @@ from earshot.functions.rates import completion_rate
 from earshot.operators import fact as fact_ops
 from earshot.operators import sessions as sess
 from earshot.operators import staging
-from earshot.plans.incremental import BUCKET, _bucket
+from earshot.plans.incremental import BUCKET, _bucket, stored_keys_on_dates
 from earshot.session import apply_pipeline_conf, shared_dir
 from earshot.sources.raw import RAW_EVENT_FILES_SCHEMA
 from earshot.sources.tables import TableStore
@@ -117,7 +117,7 @@ def _new_fact_rows(store: TableStore, staged: DataFrame, batch_id: int) -> DataF
     rows = fact_ops.with_event_date(fact_ops.fact_events(staged))
     earlier = _earlier(store, "fact", batch_id)
     if earlier is not None:
-        rows = rows.join(earlier.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+        rows = rows.join(stored_keys_on_dates(earlier, rows), ["event_date", "event_id"], "left_anti")
     return rows
 
 
