@@ -32,16 +32,10 @@ from earshot.functions.keys import surrogate_key
 SESSION_COLUMNS = ("session_id", "user_id", "session_start", "session_end", "session_duration")
 
 
-def sessionize(events: DataFrame, gap: str = "30 minutes", bucket: str = "hour",
-               user_col: str = "user_id", ts_col: str = "event_ts", duration_col: str = "duration") -> DataFrame:
-    """Cut each user's events into sessions (see the module docstring).
-
-    ``gap`` is a day-time interval literal; a gap equal to it does not split.
-    ``bucket`` is a ``date_trunc`` unit no shorter than needed to keep tasks
-    small; it changes only how the work is spread, never the result.
-    Output: session_id, user_id, session_start, session_end, session_duration
-    (sum of durations, NULL as 0, negatives included).
-    """
+def numbered_sessions(events: DataFrame, gap: str = "30 minutes", bucket: str = "hour",
+                      user_col: str = "user_id", ts_col: str = "event_ts", duration_col: str = "duration") -> DataFrame:
+    """Sessions as (user_id, session_number, session_start, session_end,
+    session_duration), numbered from 1 per user (see the module docstring)."""
     limit = F.expr(f"INTERVAL {gap}")
     ev = events.select(F.col(user_col).alias("user_id"), F.col(ts_col).alias("ts"),
                        F.coalesce(F.col(duration_col).cast("long"), F.lit(0)).alias("dur"))
@@ -61,13 +55,30 @@ def sessionize(events: DataFrame, gap: str = "30 minutes", bucket: str = "hour",
     numbered = fragments.withColumn("opens", opens).withColumn(
         "session_number", F.sum("opens").over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
 
-    sessions = numbered.groupBy("user_id", "session_number").agg(
+    return numbered.groupBy("user_id", "session_number").agg(
         F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
         F.sum("dur").cast("long").alias("session_duration"))
-    return sessions.select(surrogate_key("user_id", "session_number").alias("session_id"), "user_id",
+
+
+def with_session_key(numbered: DataFrame) -> DataFrame:
+    """Key numbered sessions: session_id = MD5(user_id || '-' || number)."""
+    return numbered.select(surrogate_key("user_id", "session_number").alias("session_id"), "user_id",
                            "session_start", "session_end", "session_duration")
 
 
+def sessionize(events: DataFrame, gap: str = "30 minutes", bucket: str = "hour",
+               user_col: str = "user_id", ts_col: str = "event_ts", duration_col: str = "duration") -> DataFrame:
+    """Cut each user's events into sessions (see the module docstring).
+
+    ``gap`` is a day-time interval literal; a gap equal to it does not split.
+    ``bucket`` is a ``date_trunc`` unit no shorter than needed to keep tasks
+    small; it changes only how the work is spread, never the result.
+    Output: session_id, user_id, session_start, session_end, session_duration
+    (sum of durations, NULL as 0, negatives included).
+    """
+    return with_session_key(numbered_sessions(events, gap, bucket, user_col, ts_col, duration_col))
+
+
 def user_session_metrics(sessions: DataFrame) -> DataFrame:
     """Per user: mean session_duration, session count, date of the first
     session_start and of the last session_end. Users without sessions are absent."""

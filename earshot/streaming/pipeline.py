@@ -176,25 +176,46 @@ def current_engagement(store: TableStore) -> DataFrame:
 # ---- sessions -----------------------------------------------------------------------------------
 
 def sessions_stream(spark: SparkSession, raw: DataFrame, store: TableStore, checkpoint: str,
-                    buckets: int = 64) -> DataFrame:
-    """Keep staged events laid out by user bucket; for every user a batch
-    touches, recompute all of that user's sessions (a late event can join,
-    split or renumber them) and replace them in the sessions table, rewriting
-    only the buckets of touched users."""
+                    buckets: int = 64, gap: str = "30 minutes") -> DataFrame:
+    """Keep staged events laid out by user bucket and revise the sessions of
+    every user a batch touches, rewriting only those users' buckets.
+
+    A user's sessions that ended more than ``gap`` before the earliest event
+    the batch brings for that user cannot change, in content or in number, so
+    they are kept; only the user's events after them are re-cut, numbered on
+    from the kept ones. A user whose events arrive in time order therefore
+    costs only its newest session per batch; a late event re-cuts from the
+    session it lands in onward (joining, splitting or renumbering as needed).
+    """
     apply_pipeline_conf(spark)
     shared_dir(spark)
+    limit = F.expr(f"INTERVAL {gap}")
+    user_keys = [BUCKET, "user_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_events(batch).select("user_id", "event_ts", "duration").withColumn(
             BUCKET, _bucket("user_id", buckets)).persist()
         _write_batch(store, staged, "session_events", batch_id, partition_by=(BUCKET,))
-        touched = staged.select(BUCKET, "user_id").distinct()
-        events = store.load("session_events").where(F.col(BATCH) <= batch_id).join(touched, [BUCKET, "user_id"],
-                                                                                      "left_semi")
-        fresh = sess.sessionize(events).withColumn(BUCKET, _bucket("user_id", buckets))
+        touched = staged.groupBy(*user_keys).agg(F.min("event_ts").alias("__first_new"))
         if store.exists("sessions"):
-            kept = store.load("sessions").join(touched.select(BUCKET).distinct(), BUCKET, "left_semi") \
-                .join(touched.select("user_id"), "user_id", "left_anti")
+            stored = store.load("sessions").join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
+            mine = stored.join(touched, user_keys)
+            prefix = mine.where((F.col("session_end") + limit) < F.col("__first_new")).drop("__first_new")
+            kept = stored.join(touched.select(*user_keys), user_keys, "left_anti").unionByName(prefix)
+            prefix_stats = prefix.groupBy(*user_keys).agg(F.count(F.lit(1)).alias("__kept"),
+                                                          F.max("session_end").alias("__kept_end"))
+        else:
+            kept = None
+            prefix_stats = touched.select(*user_keys, F.lit(0).cast("long").alias("__kept"),
+                                          F.lit(None).cast("timestamp_ntz").alias("__kept_end"))
+        events = (store.load("session_events").where(F.col(BATCH) <= batch_id)
+                  .join(touched.select(*user_keys), user_keys, "left_semi")
+                  .join(prefix_stats, user_keys, "left")
+                  .where(F.col("__kept_end").isNull() | (F.col("event_ts") > F.col("__kept_end"))))
+        tail = sess.numbered_sessions(events).join(prefix_stats.select("user_id", "__kept"), "user_id", "left")
+        tail = tail.withColumn("session_number", F.col("session_number") + F.coalesce("__kept", F.lit(0)))
+        fresh = sess.with_session_key(tail).withColumn(BUCKET, _bucket("user_id", buckets))
+        if kept is not None:
             fresh = kept.unionByName(fresh).checkpoint()
         store.overwrite_partitions(fresh, "sessions", (BUCKET,))
         staged.unpersist()
