@@ -94,14 +94,18 @@ def replace_keys(store: TableStore, name: str, fresh: DataFrame, touched_keys: D
 
 def refresh_sessions(store: TableStore, all_staged: DataFrame, new_staged: DataFrame, buckets: int = 64,
                      sessions_name: str = "sessions", metrics_name: str = "user_session_metrics") -> DataFrame:
-    """Recompute the sessions, and session metrics, of every user with a new
-    staged row, from all of that user's staged rows; other users keep their
-    stored rows. Returns the stored sessions."""
-    touched = new_staged.select("user_id").distinct()
-    their_events = all_staged.join(touched, "user_id", "left_semi")
-    fresh_sessions = sess.sessionize(their_events)
-    out = replace_keys(store, sessions_name, fresh_sessions, touched, "user_id", buckets)
-    replace_keys(store, metrics_name, sess.user_session_metrics(fresh_sessions), touched, "user_id", buckets)
+    """Revise the sessions, and session metrics, of every user with a new
+    staged row; other users keep their stored rows. Sessions that end more
+    than the gap before a user's first new event are kept as stored; only the
+    rest are re-cut from the user's staged rows (see ``revise_sessions``).
+    Returns the stored sessions."""
+    first_new = new_staged.groupBy("user_id").agg(F.min("event_ts").alias("first_new_ts"))
+    touched = first_new.select("user_id")
+    stored = store.load(sessions_name).drop(BUCKET).join(touched, "user_id", "left_semi")
+    their_events = all_staged.select("user_id", "event_ts", "duration").join(touched, "user_id", "left_semi")
+    revised = sess.revise_sessions(stored, their_events, first_new).checkpoint()
+    out = replace_keys(store, sessions_name, revised, touched, "user_id", buckets)
+    replace_keys(store, metrics_name, sess.user_session_metrics(revised), touched, "user_id", buckets)
     return out.select(*sess.SESSION_COLUMNS)
 
 

@@ -189,34 +189,22 @@ def sessions_stream(spark: SparkSession, raw: DataFrame, store: TableStore, chec
     """
     apply_pipeline_conf(spark)
     shared_dir(spark)
-    limit = F.expr(f"INTERVAL {gap}")
     user_keys = [BUCKET, "user_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_events(batch).select("user_id", "event_ts", "duration").withColumn(
             BUCKET, _bucket("user_id", buckets)).persist()
         _write_batch(store, staged, "session_events", batch_id, partition_by=(BUCKET,))
-        touched = staged.groupBy(*user_keys).agg(F.min("event_ts").alias("__first_new"))
+        touched = staged.groupBy(*user_keys).agg(F.min("event_ts").alias("first_new_ts"))
+        events = (store.load("session_events").where(F.col(BATCH) <= batch_id)
+                  .join(touched.select(*user_keys), user_keys, "left_semi"))
         if store.exists("sessions"):
             stored = store.load("sessions").join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
-            mine = stored.join(touched, user_keys)
-            prefix = mine.where((F.col("session_end") + limit) < F.col("__first_new")).drop("__first_new")
-            kept = stored.join(touched.select(*user_keys), user_keys, "left_anti").unionByName(prefix)
-            prefix_stats = prefix.groupBy(*user_keys).agg(F.count(F.lit(1)).alias("__kept"),
-                                                          F.max("session_end").alias("__kept_end"))
+            others = stored.join(touched.select(*user_keys), user_keys, "left_anti")
+            revised = sess.revise_sessions(stored.drop(BUCKET), events, touched, gap)
+            fresh = others.unionByName(revised.withColumn(BUCKET, _bucket("user_id", buckets))).checkpoint()
         else:
-            kept = None
-            prefix_stats = touched.select(*user_keys, F.lit(0).cast("long").alias("__kept"),
-                                          F.lit(None).cast("timestamp_ntz").alias("__kept_end"))
-        events = (store.load("session_events").where(F.col(BATCH) <= batch_id)
-                  .join(touched.select(*user_keys), user_keys, "left_semi")
-                  .join(prefix_stats, user_keys, "left")
-                  .where(F.col("__kept_end").isNull() | (F.col("event_ts") > F.col("__kept_end"))))
-        tail = sess.numbered_sessions(events).join(prefix_stats.select("user_id", "__kept"), "user_id", "left")
-        tail = tail.withColumn("session_number", F.col("session_number") + F.coalesce("__kept", F.lit(0)))
-        fresh = sess.with_session_key(tail).withColumn(BUCKET, _bucket("user_id", buckets))
-        if kept is not None:
-            fresh = kept.unionByName(fresh).checkpoint()
+            fresh = sess.sessionize(events).withColumn(BUCKET, _bucket("user_id", buckets))
         store.overwrite_partitions(fresh, "sessions", (BUCKET,))
         staged.unpersist()
 
