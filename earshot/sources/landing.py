@@ -25,12 +25,12 @@ from earshot.sources.tables import TableStore
 
 
 def _plain_path(path: str) -> str:
-    """A path as Spark reports it in ``_metadata.file_path``, decoded and
-    without a ``file:`` scheme."""
+    """The path component of a given file path or URI (scheme and authority
+    dropped), the form ``read_event_lines`` reports."""
     parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return os.path.abspath(parsed.path if parsed.scheme else path)
-    return path
+    if parsed.scheme == "":
+        return os.path.abspath(path)
+    return parsed.path
 
 
 def _decoded(col):
@@ -39,9 +39,12 @@ def _decoded(col):
 
 
 def read_event_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per line: data, the file's base name and its plain path."""
-    lines = spark.read.text(list(paths))
-    path = F.regexp_replace(_decoded(F.col("_metadata.file_path")), r"^file:(//)?", "")
+    """One row per line of each distinct file: data, the file's base name and
+    its path component."""
+    lines = spark.read.text(sorted(set(paths)))
+    # Keep only the path component: schemes and authorities are spelled in
+    # several ways (file:/x, file:///x, hdfs://host:port/x).
+    path = F.regexp_replace(_decoded(F.col("_metadata.file_path")), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return lines.select(F.col("value").alias("data"),
                         _decoded(F.col("_metadata.file_name")).alias("source_file_name"),
                         path.alias("__path"))
@@ -51,10 +54,14 @@ def stamp_loads(spark: SparkSession, lines: DataFrame, loads: Sequence[str], loa
     """Give the lines of the i-th load the time ``loaded_at + i`` microseconds.
 
     The path-to-load table has one row per given path, so its size is known
-    before the join and it is broadcast.
+    before the join and it is broadcast. A file listed twice is read once and
+    its lines joined to both of its loads.
     """
     order = spark.createDataFrame([(_plain_path(p), i) for i, p in enumerate(loads)], "__path string, __load int")
-    stamped = lines.join(F.broadcast(order), "__path")
+    stamped = lines.join(F.broadcast(order), "__path", "left").withColumn(
+        "__load", F.when(F.col("__load").isNull(), F.raise_error(F.concat(F.lit("line from a file not in the load "
+                                                                                  "list: "), F.col("__path"))))
+        .otherwise(F.col("__load")))
     base = F.lit(loaded_at if loaded_at.tzinfo else loaded_at.replace(tzinfo=dt.timezone.utc))
     load_time = F.timestamp_micros(F.unix_micros(base) + F.col("__load"))
     return stamped.select("data", load_time.alias("source_file_loaded_at"), "source_file_name")
