@@ -23,16 +23,15 @@ FACT_DISPLAY_NAMES = {
 def fact_events(staged: DataFrame) -> DataFrame:
     """One row per event_id; the surviving duration is the largest non-null one.
 
-    Rows sharing a key agree on user, episode, timestamp and type (they are
-    hashed into it), so taking ``min`` of each is exact and deterministic. A
-    grouped aggregate rather than a ranking window lets Spark combine copies
-    map-side, so a key repeated millions of times (a retrying client) never
-    reaches one task as millions of rows.
+    Rows sharing a key agree on user, episode, timestamp and type (all are
+    hashed into it), so grouping by all five keeps one group per key while
+    the only aggregate is ``max(duration)``: a fixed-width buffer, so Spark
+    runs a hash aggregate (no sort) and combines copies map-side, and a key
+    repeated millions of times (a retrying client) never reaches one task as
+    millions of rows. The unique check on 'Event ID' guards the premise.
     """
-    return staged.groupBy("event_id").agg(
-        F.min("event_ts").alias("event_ts"), F.min("user_id").alias("user_id"),
-        F.min("episode_id").alias("episode_id"), F.min("event_type").alias("event_type"),
-        F.max("duration").alias("duration"))
+    return staged.groupBy("event_id", "event_ts", "user_id", "episode_id", "event_type").agg(
+        F.max("duration").alias("duration")).select(*FACT_COLUMNS)
 
 
 def to_display_names(fact: DataFrame) -> DataFrame:

@@ -151,12 +151,26 @@ def duplicate_event_keys(staged: DataFrame) -> DataFrame:
 
 def orphan_fact_events(fact: DataFrame, users: DataFrame, episodes: DataFrame) -> DataFrame:
     """One row per fact row and side ('user', 'episode') whose non-null id has
-    no dimension row with exactly that id; missing_key is the id."""
-    u = relationships(fact, "user_id", users, "user_id").select(
-        "event_id", F.lit("user").alias("side"), F.col("user_id").alias("missing_key"))
-    e = relationships(fact, "episode_id", episodes, "episode_id").select(
-        "event_id", F.lit("episode").alias("side"), F.col("episode_id").alias("missing_key"))
-    return u.unionByName(e)
+    no dimension row with exactly that id; missing_key is the id.
+
+    The fact is read once: it is left-joined to the distinct ids of each
+    dimension (one match at most, so no row is multiplied) and each row emits
+    the sides that found no match.
+    """
+    u = users.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("__u")).distinct() \
+        .withColumn("__u_found", F.lit(True))
+    e = episodes.where(F.col("episode_id").isNotNull()).select(F.col("episode_id").alias("__e")).distinct() \
+        .withColumn("__e_found", F.lit(True))
+    flagged = (fact.select("event_id", "user_id", "episode_id")
+               .join(u, F.col("user_id") == F.col("__u"), "left")
+               .join(e, F.col("episode_id") == F.col("__e"), "left"))
+    sides = F.array(
+        F.when(F.col("user_id").isNotNull() & F.col("__u_found").isNull(),
+               F.struct(F.lit("user").alias("side"), F.col("user_id").alias("missing_key"))),
+        F.when(F.col("episode_id").isNotNull() & F.col("__e_found").isNull(),
+               F.struct(F.lit("episode").alias("side"), F.col("episode_id").alias("missing_key"))))
+    missing = F.filter(sides, lambda x: x.isNotNull())
+    return flagged.select("event_id", F.inline(missing))
 
 
 def events_before_range(fact: DataFrame, start: dt.datetime = ACCEPTED_START) -> DataFrame:
