@@ -10,7 +10,6 @@ one row rather than one task's worth of rows.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +59,6 @@ def accepted_range(df: DataFrame, column: str, min_value) -> DataFrame:
 
 # ---- the suite ---------------------------------------------------------------------------------
 
-@dataclass(frozen=True)
-class Check:
-    table: str
-    column: str
-    check: str
-
-
 def _result(table: str, column: str, check: str, failures: Column) -> Column:
     return F.struct(F.lit(table).alias("table"), F.lit(column).alias("column"), F.lit(check).alias("check"),
                     failures.cast("long").alias("failures"))

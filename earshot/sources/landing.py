@@ -20,7 +20,12 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.staging import DEAD_LETTER, JSON, RAW_COLUMNS, classify_lines
+from earshot.operators.staging import (
+    RAW_COLUMNS,
+    classify_lines,
+    dead_letters_from_classified,
+    landed_from_classified,
+)
 from earshot.sources.tables import TableStore
 
 
@@ -82,8 +87,8 @@ def land_event_files(spark: SparkSession, loads: Sequence[str], store: TableStor
     stamped = stamp_loads(spark, read_event_lines(spark, loads), loads, loaded_at).select(*RAW_COLUMNS)
     # Both appends read the labelled lines; keep them so the files are read once.
     classified = classify_lines(stamped).select(*RAW_COLUMNS, "line_kind").persist()
-    store.append(classified.where(F.col("line_kind") == DEAD_LETTER).select(*RAW_COLUMNS), dead_letter_table)
-    store.append(classified.where(F.col("line_kind") == JSON).select(*RAW_COLUMNS), table)
+    store.append(dead_letters_from_classified(classified), dead_letter_table)
+    store.append(landed_from_classified(classified), table)
     classified.unpersist()
     lo = loaded_at if loaded_at.tzinfo else loaded_at.replace(tzinfo=dt.timezone.utc)
     hi = lo + dt.timedelta(microseconds=len(loads))

@@ -84,10 +84,8 @@ def land_stream(spark: SparkSession, lines: DataFrame, store: TableStore, checkp
             "data", F.timestamp_micros(F.unix_micros("__batch_time") + F.col("__n")).alias("source_file_loaded_at"),
             "source_file_name")
         labelled = staging.classify_lines(stamped).select(*staging.RAW_COLUMNS, "line_kind").persist()
-        _write_batch(store, labelled.where(F.col("line_kind") == staging.JSON).select(*staging.RAW_COLUMNS),
-                     table, batch_id)
-        _write_batch(store, labelled.where(F.col("line_kind") == staging.DEAD_LETTER)
-                     .select(*staging.RAW_COLUMNS), dead_letter_table, batch_id)
+        _write_batch(store, staging.landed_from_classified(labelled), table, batch_id)
+        _write_batch(store, staging.dead_letters_from_classified(labelled), dead_letter_table, batch_id)
         labelled.unpersist()
 
     run_stream(lines, handle, checkpoint)
