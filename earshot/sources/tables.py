@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,9 +49,10 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(self.path(name))
             return True
-        except Exception:  # the folder is absent or holds no table yet
+        except AnalysisException:
+            # The folder is absent or holds no table yet.
             return False
 
 

@@ -48,6 +48,13 @@ def test_strict_mode_fails_the_job(raw_from_lines):
     assert ok.count() == 1
 
 
+def test_strict_mode_without_dead_letters_fails_on_broken_lines(raw_from_lines):
+    lines = [_event(), '{"user_id":"u1"']
+    assert staging.stage_events_strict(raw_from_lines(lines)).count() == 1
+    with pytest.raises(PySparkException):
+        staging.stage_events_strict(raw_from_lines(lines), dead_letter=False).count()
+
+
 def test_repeated_key_keeps_last_value(raw_from_lines):
     line = '{"user_id":"u1","episode_id":"e1","timestamp":"2024-03-01T10:00:00Z","event_type":"play","duration":5,"duration":7}'
     assert staging.stage_events(raw_from_lines([line])).first()["duration"] == 7
