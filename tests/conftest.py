@@ -1,12 +1,11 @@
+import importlib
 import os
 import sys
 
 import pytest
 
+# Make the package importable when the tests run from a checkout.
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-import importlib
-
 build_session = importlib.import_module("earshot.session").build_session
 
 
