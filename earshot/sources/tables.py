@@ -47,6 +47,12 @@ class TableStore:
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def load_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The table, or an empty frame with ``schema`` (DDL) when nothing has
+        been written to it yet (for example a stream whose batches all had no
+        rows for this output)."""
+        return self.load(name) if self.exists(name) else self.spark.createDataFrame([], schema)
+
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name))

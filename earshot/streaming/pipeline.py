@@ -30,6 +30,18 @@ from earshot.sources.tables import TableStore
 
 BATCH = "batch_id"
 
+# Schemas of the stream outputs, for reading an output no batch has written to.
+RAW_DDL = "data string, source_file_loaded_at timestamp, source_file_name string, batch_id int"
+QUARANTINE_DDL = ("data string, user_id string, episode_id string, timestamp string, event_type string, "
+                  "duration string, issue_type string, batch_id int")
+FACT_DDL = ("event_id string, event_ts timestamp_ntz, user_id string, episode_id string, event_type string, "
+            "duration int, event_date date, batch_id int")
+COUNT_DELTAS_DDL = "event_date date, event_type string, events long, batch_id int"
+PAIR_FLAGS_DDL = "episode_id string, user_id string, played int, completed int, batch_id int"
+SESSION_EVENTS_DDL = "user_id string, event_ts timestamp_ntz, duration int, key_bucket int, batch_id int"
+SESSIONS_DDL = ("session_id string, user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
+                "session_duration long, key_bucket int")
+
 
 def read_raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The raw table as a stream of Parquet files, oldest first."""
@@ -89,7 +101,7 @@ def land_stream(spark: SparkSession, lines: DataFrame, store: TableStore, checkp
         labelled.unpersist()
 
     run_stream(lines, handle, checkpoint)
-    return store.load(table).select(*staging.RAW_COLUMNS)
+    return store.load_or_empty(table, RAW_DDL).select(*staging.RAW_COLUMNS)
 
 
 # ---- staging and quarantine ---------------------------------------------------------------------
@@ -106,7 +118,7 @@ def quarantine_stream(spark: SparkSession, raw: DataFrame, store: TableStore, ch
         labelled.unpersist()
 
     run_stream(raw, handle, checkpoint)
-    return store.load("quarantine_events").select(*staging.QUARANTINE_COLUMNS)
+    return store.load_or_empty("quarantine_events", QUARANTINE_DDL).select(*staging.QUARANTINE_COLUMNS)
 
 
 # ---- fact and daily counts ----------------------------------------------------------------------
@@ -134,13 +146,13 @@ def fact_stream(spark: SparkSession, raw: DataFrame, store: TableStore, checkpoi
         new_rows.unpersist()
 
     run_stream(raw, handle, checkpoint)
-    return store.load("fact").select(*fact_ops.FACT_COLUMNS)
+    return store.load_or_empty("fact", FACT_DDL).select(*fact_ops.FACT_COLUMNS)
 
 
 def daily_counts(store: TableStore) -> DataFrame:
     """Current de-duplicated events per (event_date, event_type) from the
     per-batch counts of new keys kept by ``fact_stream``."""
-    return store.load("daily_count_deltas").groupBy("event_date", "event_type").agg(
+    return store.load_or_empty("daily_count_deltas", COUNT_DELTAS_DDL).groupBy("event_date", "event_type").agg(
         F.sum("events").cast("long").alias("events"))
 
 
@@ -164,7 +176,7 @@ def engagement_stream(spark: SparkSession, raw: DataFrame, store: TableStore, ch
 
 
 def current_engagement(store: TableStore) -> DataFrame:
-    pairs = store.load("pair_flags").groupBy("episode_id", "user_id").agg(
+    pairs = store.load_or_empty("pair_flags", PAIR_FLAGS_DDL).groupBy("episode_id", "user_id").agg(
         F.max("played").alias("played"), F.max("completed").alias("completed")).where(F.col("played") == 1)
     counts = pairs.groupBy("episode_id").agg(F.count(F.lit(1)).alias("unique_plays"),
                                              F.sum("completed").cast("long").alias("unique_completions"))
@@ -194,7 +206,7 @@ def sessions_stream(spark: SparkSession, raw: DataFrame, store: TableStore, chec
             BUCKET, _bucket("user_id", buckets)).persist()
         _write_batch(store, staged, "session_events", batch_id, partition_by=(BUCKET,))
         touched = staged.groupBy(*user_keys).agg(F.min("event_ts").alias("first_new_ts"))
-        events = (store.load("session_events").where(F.col(BATCH) <= batch_id)
+        events = (store.load_or_empty("session_events", SESSION_EVENTS_DDL).where(F.col(BATCH) <= batch_id)
                   .join(touched.select(*user_keys), user_keys, "left_semi"))
         if store.exists("sessions"):
             stored = store.load("sessions").join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
@@ -207,4 +219,4 @@ def sessions_stream(spark: SparkSession, raw: DataFrame, store: TableStore, chec
         staged.unpersist()
 
     run_stream(raw, handle, checkpoint)
-    return store.load("sessions").select(*sess.SESSION_COLUMNS)
+    return store.load_or_empty("sessions", SESSIONS_DDL).select(*sess.SESSION_COLUMNS)
