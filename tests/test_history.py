@@ -28,3 +28,44 @@ def test_incremental_history_equals_rebuild(spark, data_root):
     # Applying the latest extract again changes nothing.
     again = history.apply_extract(last, extracts.where(F.col("extract_date") == dates[-1]), "user_id", TRACKED)
     assert {tuple(r) for r in again.collect()} == full
+
+
+def test_versions_follow_the_rules(spark):
+    D = __import__("datetime").date
+    rows = [
+        # One extract with a repeated row and a differing row: the row sorting first (nulls last) wins.
+        ("u1", D(2023, 1, 5), "DE", D(2024, 1, 7)), ("u1", D(2023, 1, 5), "DE", D(2024, 1, 7)),
+        ("u1", D(2023, 1, 5), None, D(2024, 1, 7)),
+        # Absent on 2024-01-14: nothing changes. Same values on 2024-01-21: no new version.
+        ("u1", D(2023, 1, 5), "DE", D(2024, 1, 21)),
+        # A change to NULL is a change; back to DE is another.
+        ("u1", D(2023, 1, 5), None, D(2024, 1, 28)),
+        ("u1", D(2023, 1, 5), "DE", D(2024, 2, 4)),
+        ("u2", None, "FR", D(2024, 1, 14)),
+    ]
+    extracts = spark.createDataFrame(rows, "user_id string, signup_date date, country string, extract_date date")
+    got = {tuple(r) for r in history.snapshot_dimension(extracts, "user_id", TRACKED).collect()}
+    assert got == {
+        ("u1", D(2023, 1, 5), "DE", D(2024, 1, 7), D(2024, 1, 28), False),
+        ("u1", D(2023, 1, 5), None, D(2024, 1, 28), D(2024, 2, 4), False),
+        ("u1", D(2023, 1, 5), "DE", D(2024, 2, 4), None, True),
+        ("u2", None, "FR", D(2024, 1, 14), None, True),
+    }
+    moves = {tuple(r) for r in history.column_changes(
+        history.snapshot_dimension(extracts, "user_id", TRACKED), "user_id", "country").collect()}
+    assert moves == {("u1", D(2024, 1, 28), "DE", None), ("u1", D(2024, 2, 4), None, "DE")}
+
+
+def test_version_in_force_at_event_time(spark):
+    import datetime as dt
+    D = dt.date
+    hist = spark.createDataFrame(
+        [("u1", "DE", D(2024, 1, 7), D(2024, 1, 28)), ("u1", "FR", D(2024, 1, 28), None)],
+        "user_id string, country string, valid_from date, valid_to date")
+    events = spark.createDataFrame(
+        [("a", "u1", dt.datetime(2024, 1, 6, 23, 59, 59)), ("b", "u1", dt.datetime(2024, 1, 7, 0, 0)),
+         ("c", "u1", dt.datetime(2024, 1, 27, 23, 59, 59)), ("d", "u1", dt.datetime(2024, 1, 28, 0, 0)),
+         ("e", "u9", dt.datetime(2024, 2, 1))],
+        "event_id string, user_id string, event_ts timestamp_ntz")
+    got = {r["event_id"]: r["country"] for r in history.dimension_as_of(events, hist, "user_id", ("country",)).collect()}
+    assert got == {"a": None, "b": "DE", "c": "DE", "d": "FR", "e": None}
