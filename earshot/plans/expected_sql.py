@@ -243,7 +243,8 @@ WHERE episode_id IS NOT NULL AND episode_id NOT IN (SELECT episode_id FROM raw_e
 
 SOURCE_FRESHNESS_SQL = """
 SELECT source_file_name, CAST(count(*) AS BIGINT) AS rows, max(source_file_loaded_at) AS last_loaded_at,
-    CAST(floor(epoch_us(TIMESTAMPTZ '2024-05-01 00:00:00+00' - max(source_file_loaded_at)) / 1000000) AS BIGINT) AS age_seconds
+    CAST(floor((epoch_us(TIMESTAMPTZ '2024-05-01 00:00:00+00') - epoch_us(max(source_file_loaded_at))) / 1000000.0) AS BIGINT)
+        AS age_seconds
 FROM raw_event_files GROUP BY source_file_name
 """
 
@@ -369,10 +370,10 @@ WHERE lo IS NOT NULL
 
 LATE_EVENTS_SQL = EVENT_CTES + """
 SELECT event_id, source_file_name, source_file_loaded_at, event_ts,
-    CAST(floor((epoch_us(source_file_loaded_at) - epoch_us(CAST(event_ts AS TIMESTAMPTZ))) / 1000000.0) AS BIGINT)
+    CAST(floor((epoch_us(source_file_loaded_at) - epoch_us(event_ts)) / 1000000.0) AS BIGINT)
         AS lateness_seconds
 FROM staged
-WHERE floor((epoch_us(source_file_loaded_at) - epoch_us(CAST(event_ts AS TIMESTAMPTZ))) / 1000000.0) > 86400
+WHERE floor((epoch_us(source_file_loaded_at) - epoch_us(event_ts)) / 1000000.0) > 86400
 """
 
 FILE_LOAD_REPORT_SQL = EVENT_CTES + r"""
