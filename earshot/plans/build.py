@@ -118,3 +118,14 @@ def full_refresh(spark: SparkSession, raw: DataFrame, raw_users: DataFrame, raw_
     if failed == 0:
         export_kpis(build.engagement, build.session_metrics, export_root)
     return checks
+
+
+def store_staged_strict(raw: DataFrame, store: TableStore, name: str = "stage_events") -> DataFrame:
+    """Stage events under the strict failure mode and store them.
+
+    The staged rows are computed and checkpointed to the shared checkpoint
+    folder before the table is touched, so a row that cannot be typed fails
+    the run while the previously stored table stays as it was.
+    """
+    checked = staging.stage_events_strict(raw).checkpoint()
+    return store.save(checked, name)

@@ -49,10 +49,11 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged events under the strict failure mode: a row that passes the
-    quarantine rules but cannot be typed fails the job."""
+    """Staged events under the strict failure mode, stored: a row that passes
+    the quarantine rules but cannot be typed fails the job before any table
+    is replaced."""
     m = Models(spark, data_dir)
-    return staging.stage_events_strict(m.raw)
+    return build.store_staged_strict(m.raw, _store(spark, "strict"))
 
 
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,19 @@ def test_passing_checks_export_both_marts(spark):
     }
     history = TableStore(spark, f"{root}/t").load("check_history")
     assert history.count() == 24 and "run_at" in history.columns
+
+
+def test_strict_failure_leaves_the_stored_table(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    root = tempfile.mkdtemp(prefix="strict-")
+    store = TableStore(spark, f"{root}/t")
+    good, _, _ = _tables(spark, GOLDEN_LINES[:5])
+    assert build.store_staged_strict(good, store).count() == 5
+    # A made-up row with an impossible date on an otherwise valid event.
+    bad, _, _ = _tables(spark, GOLDEN_LINES[:5] + [
+        '{"user_id":"u1","episode_id":"e1","timestamp":"2024-02-30T10:00:00Z","event_type":"play"}'])
+    with pytest.raises(PySparkException):
+        build.store_staged_strict(bad, store)
+    assert store.load("stage_events").count() == 5
