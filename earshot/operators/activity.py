@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.engagement import user_countries
@@ -61,9 +61,11 @@ def listener_retention(sessions: DataFrame, users: DataFrame) -> DataFrame:
         "weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int"))
     mapped = active.join(user_countries(users), "user_id", "left")
     curve = mapped.groupBy("cohort_week", "country", "weeks_since").agg(F.count(F.lit(1)).alias("listeners"))
-    sizes = curve.where(F.col("weeks_since") == 0).select("cohort_week", "country",
-                                                          F.col("listeners").alias("cohort_listeners"))
-    return (curve.join(sizes, ["cohort_week", "country"], "left")
+    # Cohort size is week 0 of the same (cohort, country) curve; a window keeps
+    # the NULL-country group together, which an equi-join on country would not.
+    cohort = Window.partitionBy("cohort_week", "country")
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("listeners"))).over(cohort)
+    return (curve.withColumn("cohort_listeners", size)
             .withColumn("retention", F.col("listeners") / F.col("cohort_listeners"))
             .select("cohort_week", "country", "weeks_since", "cohort_listeners", "listeners", "retention"))
 
