@@ -1,5 +1,6 @@
 """Type-2 history built one extract at a time equals the full rebuild."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -31,7 +32,7 @@ def test_incremental_history_equals_rebuild(spark, data_root):
 
 
 def test_versions_follow_the_rules(spark):
-    D = __import__("datetime").date
+    D = dt.date
     rows = [
         # One extract with a repeated row and a differing row: the row sorting first (nulls last) wins.
         ("u1", D(2023, 1, 5), "DE", D(2024, 1, 7)), ("u1", D(2023, 1, 5), "DE", D(2024, 1, 7)),
@@ -57,7 +58,6 @@ def test_versions_follow_the_rules(spark):
 
 
 def test_version_in_force_at_event_time(spark):
-    import datetime as dt
     D = dt.date
     hist = spark.createDataFrame(
         [("u1", "DE", D(2024, 1, 7), D(2024, 1, 28)), ("u1", "FR", D(2024, 1, 28), None)],
