@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import secrets
+from earshot.llm import credentials
 from earshot.llm.cover_tree import top_inner_products
 from earshot.llm.mixing import mix_sources
+from earshot.llm.near_duplicates import near_duplicates
 from earshot.llm.packing import pack_documents
 from earshot.llm.projections import nearest_by_cosine
 from earshot.llm.sharding import shard_by_size
@@ -24,9 +25,9 @@ QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which credentials does each document hold, and where?"""
-    found = documents(spark, data_dir).select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
-    base = F.filter("found", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
-    return found.select("doc_id", *(_count_kind(kind) for kind in secrets.BASE_KINDS),
+    found = documents(spark, data_dir).select("doc_id", credentials.secret_spans(F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s["kind"].isin(*credentials.BASE_KINDS))
+    return found.select("doc_id", *(_count_kind(kind) for kind in credentials.BASE_KINDS),
                         F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
 
 
@@ -90,3 +91,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity_model(spark, data_dir).score(F.col("text"))
     return (documents(spark, data_dir).select("doc_id", _held_out().alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other? One class id for each document."""
+    return near_duplicates(documents(spark, data_dir))
