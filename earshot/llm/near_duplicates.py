@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.components import components
+from earshot.llm.stretches import mix
 from earshot.llm.tables import stored
 
 SHINGLE = 5
@@ -24,13 +25,6 @@ VALUES = BANDS * BAND_VALUES
 CENTERS = 8
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit numbers evenly, each to one other."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingle_counts(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Multisets of word shingles: text number, hash of the shingle, count.
 

@@ -11,6 +11,8 @@ from earshot.llm.mixing import mix_sources
 from earshot.llm.near_duplicates import near_duplicates
 from earshot.llm.packing import pack_documents
 from earshot.llm.projections import nearest_by_cosine
+from earshot.llm.repeated_bytes import remove_repeated_bytes
+from earshot.llm.repeated_words import remove_repeated_words
 from earshot.llm.sharding import shard_by_size
 from earshot.llm.tables import documents
 from earshot.llm.toxicity import ToxicityModel, fit_toxicity
@@ -96,3 +98,16 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other? One class id for each document."""
     return near_duplicates(documents(spark, data_dir))
+
+
+def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that also occur elsewhere?"""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return remove_repeated_bytes(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word windows that an earlier one has too?"""
+    return (remove_repeated_words(documents(spark, data_dir))
+            .select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
