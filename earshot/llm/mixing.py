@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.llm.tables import text_key
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -36,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
 
 
 def mix_sources(docs: DataFrame, quality: DataFrame, seed: int = 17) -> DataFrame:
-    """How many words a mix takes from each document: doc_id, size, source_size, target, taken, copies.
+    """How many words a mix takes from each document: doc_id, text_key, size, source_size, target, taken, copies.
 
     ``docs`` has doc_id, text and source; ``quality`` has doc_id and a positive ``weight`` for
     some documents (others weigh 1). A source whose target exceeds its size is first taken
@@ -53,12 +55,12 @@ def mix_sources(docs: DataFrame, quality: DataFrame, seed: int = 17) -> DataFram
                .agg(F.max("weight").cast("double").alias("weight")))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     sized = docs.select(
-        "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        "doc_id", text_key().alias("text_key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key"), (-F.log(uniform)).alias("exponential"))
     keyed = (sized.join(weights, sized["doc_id"] == weights["weighted_id"], "left")
              .withColumn("key", F.col("exponential") / F.coalesce("weight", F.lit(1.0)))
              .withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
-             .select("doc_id", "size", "source_key", "key", "key_range"))
+             .select("doc_id", "text_key", "size", "source_key", "key", "key_range"))
 
     in_source = Window.partitionBy("source_key").orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (keyed.groupBy("source_key", "key_range").agg(F.sum("size").alias("range_size"))
@@ -71,5 +73,5 @@ def mix_sources(docs: DataFrame, quality: DataFrame, seed: int = 17) -> DataFram
     fits = before + F.col("size") / 2 <= F.col("target") - F.col("epochs") * F.col("source_size")
     return (keyed.join(ranges, ["source_key", "key_range"])
             .withColumn("epochs", epochs).withColumn("copies", F.col("epochs") + F.when(fits & (F.col("epochs") < MAX_EPOCHS), 1).otherwise(0))
-            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+            .select("doc_id", "text_key", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                     F.col("copies").cast("int").alias("copies")))

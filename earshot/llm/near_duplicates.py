@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.components import components
 from earshot.llm.stretches import mix
-from earshot.llm.tables import stored
+from earshot.llm.tables import stored, text_key
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -121,11 +121,11 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """The class of near copies that each document belongs to: doc_id, class_id, text_id.
+    """The class of near copies that each document belongs to: doc_id, class_id, class_text, text_key.
 
     Texts are near copies if their multisets of five-word shingles have a weighted Jaccard
     similarity of 0.8 or more, and classes are what such links connect. ``class_id`` is the
-    smallest doc_id in the class; ``text_id`` is the same for equal texts only.
+    smallest doc_id in the class; ``class_text`` names the class even if no document of it has an id.
 
     Equal texts are one node throughout. Texts that share a band of their signatures meet in a
     bucket. Its most connected texts are compared with all others first; those that join none
@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def bands(texts: pd.Series) -> pd.Series:
         return pd.Series(band_keys(texts))
 
-    signed = stored(docs.select("doc_id", node.alias("node"), bands(text).alias("bands")), "signatures")
+    signed = stored(docs.select("doc_id", text_key().alias("text_key"), node.alias("node"), bands(text).alias("bands")), "signatures")
     banded = signed.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     met = stored(banded.join(shared, "bucket"), "buckets")
@@ -171,4 +171,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     else:
         named = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return named.join(classes, "root").select("doc_id", "class_id", F.hex("node").alias("text_id"))
+    return named.join(classes, "root").select("doc_id", "class_id", F.hex("root").alias("class_text"), "text_key")

@@ -54,7 +54,7 @@ def quality_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words does a mix of the sources at their target weights take from each document?"""
-    return mix_sources(documents(spark, data_dir), quality_weights(spark, data_dir)).drop("copies")
+    return mix_sources(documents(spark, data_dir), quality_weights(spark, data_dir)).drop("copies", "text_key")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,22 +82,23 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """What the labelled documents that aren't held out say about toxic ones."""
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """What those of ``docs`` that are labelled and not held out say about toxic ones."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic is each document?"""
-    score = toxicity_model(spark, data_dir).score(F.col("text"))
-    return (documents(spark, data_dir).select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    docs = documents(spark, data_dir)
+    score = toxicity_model(spark, docs, data_dir).score(F.col("text"))
+    return (docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other? One class id for each document."""
-    return near_duplicates(documents(spark, data_dir))
+    return near_duplicates(documents(spark, data_dir)).select("doc_id", "class_id")
 
 
 def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
