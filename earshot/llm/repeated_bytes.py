@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.stretches import STRETCH, RollingHash, match_stretches, mix, same_document
 from earshot.llm.suffix_array import suffix_array
-from earshot.llm.tables import stored, text_key
+from earshot.llm.tables import squeezed, stored, text_key, unsqueezed
 
 #: Anchors are strings of so many bytes.
 GRAM = 64
@@ -102,7 +102,7 @@ def _cut_cells(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
         hashes = RollingHash(2 * PART)
         for pdf in batches:
             rows = []
-            for doc_id, key, text, places in zip(pdf["doc_id"].array, pdf["text_key"], _utf8(pdf["text"]), pdf["places"]):
+            for doc_id, key, text, places in zip(pdf["doc_id"].array, pdf["text_key"], unsqueezed(pdf["text"]), pdf["places"]):
                 cores = {p["at"] - CELL * n for p in places for n in range((p["at"] - p["last"]) // CELL, (p["at"] - p["first"]) // CELL + 1)}
                 for at in cores:
                     values = _BYTE[np.frombuffer(text, dtype=np.uint8, count=core, offset=at)]
@@ -219,6 +219,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400) -> DataFrame:
     matched = match_stretches(_find_stretches(texts, width))
     place = F.struct("at", "first", "last")
     needed = matched.where("mixed and sole").groupBy("doc_id", "text_key").agg(F.collect_list(place).alias("places"))
+    texts = texts.withColumn("text", squeezed(F.col("text")))
     cells = stored(_cut_cells(texts, needed, width), "cells")
     found = (matched.where("copies > 1").select("doc_id", "text_key", "first", "last", F.lit(0).cast("long").alias("windows"))
              .unionByName(_compare_cells(cells).select("doc_id", "text_key", F.col("at").alias("first"), F.lit(0).alias("last"), "windows")))
@@ -227,7 +228,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400) -> DataFrame:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for doc_id, text, places in zip(pdf["doc_id"].array, _utf8(pdf["text"]), pdf["places"]):
+            for doc_id, text, places in zip(pdf["doc_id"].array, unsqueezed(pdf["text"]), pdf["places"]):
                 spans = merge_windows(places if places is not None else [], len(text), width)
                 edges = [0, *(edge for span in spans for edge in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.stretches import STRETCH, RollingHash, match_stretches, mix, same_document
-from earshot.llm.tables import text_key
+from earshot.llm.tables import squeezed, text_key, unsqueezed
 
 ROUNDS = 3
 #: Anchors are so many symbols in a row.
@@ -149,8 +149,8 @@ def _read_windows(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
     """Every window of some stretches with a 128-bit hash of its words."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for doc_id, key, text, places in zip(pdf["doc_id"], pdf["text_key"], pdf["text"], pdf["places"]):
-                names = _hashed(words_of(text))
+            for doc_id, key, text, places in zip(pdf["doc_id"], pdf["text_key"], unsqueezed(pdf["text"]), pdf["places"]):
+                names = _hashed(text.split())
                 start = np.unique(np.concatenate([np.arange(p["first"], p["last"] + 1) for p in places]))
                 hashes = RollingHash(len(names))
                 one, two = (hashes.ranges(hashes.sums(x), start, start + width).view(np.int64) for x in (names, mix(names)))
@@ -178,6 +178,7 @@ def remove_repeated_words(docs: DataFrame, width: int = 50) -> DataFrame:
     matched = match_stretches(_find_stretches(texts, width))
     needed = (matched.where("mixed and doc_id = first_doc").groupBy("doc_id", "text_key")
               .agg(F.collect_list(F.struct("first", "last")).alias("places")))
+    texts = texts.withColumn("text", squeezed(F.col("text")))
     windows = _read_windows(texts, needed, width)
     earliest = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
     late = windows.join(earliest.drop("last_doc"), ["one", "two"]).where("doc_id > first_doc")
@@ -188,8 +189,8 @@ def remove_repeated_words(docs: DataFrame, width: int = 50) -> DataFrame:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for doc_id, text, places in zip(pdf["doc_id"].array, pdf["text"], pdf["places"]):
-                words = words_of(text)
+            for doc_id, text, places in zip(pdf["doc_id"].array, unsqueezed(pdf["text"]), pdf["places"]):
+                words = text.split()
                 covered = np.zeros(len(words) + 1, dtype=np.int64)
                 for place in places if places is not None else []:
                     covered[place["first"]] += 1

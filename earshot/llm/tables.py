@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +28,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def text_key() -> Column:
     """Tells apart rows that share a doc_id but not a text (null equals empty)."""
     return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def squeezed(text: Column) -> Column:
+    """Texts in UTF-8, compressed one by one, for joins that shuffle them; null counts as empty.
+
+    Shuffles compress blocks fast but weakly; this takes a third less room.
+    """
+    @F.pandas_udf("binary")
+    def squeeze(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return texts.map(lambda t: compress((t or "").encode("utf-8", "surrogatepass")))
+
+    return squeeze(text)
+
+
+def unsqueezed(texts: pd.Series) -> list[bytes]:
+    expand = zstandard.ZstdDecompressor().decompress
+    return [expand(text) for text in texts]
