@@ -99,16 +99,20 @@ def _cut_cells(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
     core = width - CELL + 1
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = RollingHash(2 * PART)
+        hashes, frame = RollingHash(width), lambda rows: pd.DataFrame(
+            rows, columns=["doc_id", "text_key", "at", "core", "before", "after"]).astype({"doc_id": "Int64"})
+        rows = []
         for pdf in batches:
-            rows = []
             for doc_id, key, text, places in zip(pdf["doc_id"].array, pdf["text_key"], unsqueezed(pdf["text"]), pdf["places"]):
                 cores = {p["at"] - CELL * n for p in places for n in range((p["at"] - p["last"]) // CELL, (p["at"] - p["first"]) // CELL + 1)}
                 for at in cores:
                     values = _BYTE[np.frombuffer(text, dtype=np.uint8, count=core, offset=at)]
                     name = int(mix((values * hashes.up[:core]).sum(keepdims=True)).view(np.int64)[0])
                     rows.append((doc_id, key, at, name, text[max(0, at - CELL + 1):at], text[at + core:at + width]))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "at", "core", "before", "after"]).astype({"doc_id": "Int64"})
+                if len(rows) > 20_000:
+                    yield frame(rows)
+                    rows = []
+        yield frame(rows)
 
     return docs.join(needed, same_document(docs, needed)).select(docs["doc_id"], docs["text_key"], "text", "places").mapInPandas(
         cut, "doc_id long, text_key long, at int, core long, before binary, after binary")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +45,6 @@ def squeezed(text: Column) -> Column:
     return squeeze(text)
 
 
-def unsqueezed(texts: pd.Series) -> list[bytes]:
-    expand = zstandard.ZstdDecompressor().decompress
-    return [expand(text) for text in texts]
+def unsqueezed(texts: pd.Series) -> Iterator[bytes]:
+    """The texts again, one at a time."""
+    return map(zstandard.ZstdDecompressor().decompress, texts)
