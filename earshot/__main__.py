@@ -29,7 +29,7 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[*]")
     args = parser.parse_args()
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
         writer = result.write.mode("overwrite")

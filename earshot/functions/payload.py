@@ -35,7 +35,7 @@ ISSUE_TYPES = (
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # A duration is an optional minus sign and decimal digits (and must fit 32 bits).
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 PAYLOAD_FIELDS = ("user_id", "episode_id", "timestamp", "event_type", "duration")
 
@@ -114,7 +114,7 @@ def event_fields(data: Column | str) -> Column:
 
 def strip_trailing_cr(data: Column | str) -> Column:
     """The line without one trailing carriage return (CR LF files)."""
-    return F.regexp_replace(_col(data), "\r$", "")
+    return F.regexp_replace(_col(data), r"\r\z", "")
 
 
 def has_timestamp_shape(ts: Column) -> Column:

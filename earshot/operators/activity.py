@@ -76,16 +76,15 @@ def listener_churn(sessions: DataFrame, users: DataFrame, as_of: dt.date | None
     they churned (no session start in the last ``inactive_days`` days).
 
     ``as_of`` defaults to the date of the latest session end in the data,
-    fetched as a single scalar. Listener countries come from the user
+    taken from the same per-user figures. Listener countries come from the user
     dimension (NULL when unknown; a user with two countries gives two rows).
     """
     per_user = sessions.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.min("session_start").cast("date").alias("first_session_date"),
-        F.max("session_start").cast("date").alias("last_session_date"))
-    if as_of is None:
-        as_of = sessions.agg(F.max("session_end").cast("date")).first()[0]
-    day = F.lit(as_of).cast("date")
+        F.max("session_start").cast("date").alias("last_session_date"), F.max("session_end").alias("last_end"))
+    latest = per_user.agg(F.max("last_end").cast("date")).scalar() if as_of is None else F.lit(as_of)
+    day = latest.cast("date")
     out = per_user.join(user_countries(users), "user_id", "left").withColumn(
         "days_inactive", F.datediff(day, F.col("last_session_date")))
     return out.select("user_id", "country", "sessions", "first_session_date", "last_session_date",

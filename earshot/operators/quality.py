@@ -20,13 +20,18 @@ from earshot.operators.staging import BLANK, DEAD_LETTER, JSON
 RESULT_COLUMNS = ("table", "column", "check", "failures", "status")
 
 # Earliest accepted event time of the fact.
-ACCEPTED_START = dt.datetime(2024, 1, 1, 0, 0, 0)
+ACCEPTED_START = "2024-01-01 00:00:00"
 
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _wall_clock(text: str) -> Column:
+    """A time without a zone, the same wherever the job runs."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 # ---- generic checks: offending rows -------------------------------------------------------
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
@@ -52,9 +57,9 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field: str)
     return rows.join(keys, _c(column) == F.col("__parent_key"), "left_anti")
 
 
-def accepted_range(df: DataFrame, column: str, min_value) -> DataFrame:
-    """Rows below ``min_value`` (inclusive bound; NULL passes)."""
-    return df.where(_c(column) < F.lit(min_value))
+def accepted_range(df: DataFrame, column: str, min_time: str) -> DataFrame:
+    """Rows before ``min_time`` (inclusive bound; NULL passes)."""
+    return df.where(_c(column) < _wall_clock(min_time))
 
 
 # ---- the suite ---------------------------------------------------------------------------------
@@ -72,7 +77,7 @@ def _row_checks(df: DataFrame, table: str, not_null_cols=(), values: dict | None
         bad = F.when(_c(c).isNotNull() & ~_c(c).isin(*allowed), _c(c))
         parts.append(_result(table, c, "accepted_values", F.count_distinct(bad)))
     for c, bound in (below or {}).items():
-        parts.append(_result(table, c, "accepted_range", F.count_if(_c(c) < F.lit(bound))))
+        parts.append(_result(table, c, "accepted_range", F.count_if(_c(c) < _wall_clock(bound))))
     return df.agg(F.array(*parts).alias("r")).select(F.explode("r").alias("r")).select("r.*")
 
 
@@ -165,7 +170,7 @@ def orphan_fact_events(fact: DataFrame, users: DataFrame, episodes: DataFrame) -
     return flagged.select("event_id", F.inline(missing))
 
 
-def events_before_range(fact: DataFrame, start: dt.datetime = ACCEPTED_START) -> DataFrame:
+def events_before_range(fact: DataFrame, start: str = ACCEPTED_START) -> DataFrame:
     """Fact rows dated before ``start`` (a row at exactly ``start`` is accepted)."""
     return accepted_range(fact, "event_ts", start).select("event_id", "event_ts")
 

@@ -125,7 +125,9 @@ def store_staged_strict(raw: DataFrame, store: TableStore, name: str = "stage_ev
 
     The staged rows are computed and checkpointed to the shared checkpoint
     folder before the table is touched, so a row that cannot be typed fails
-    the run while the previously stored table stays as it was.
+    the run while the previously stored table stays as it was. Lines that aren't
+    JSON are stored as dead letters.
     """
     checked = staging.stage_events_strict(raw).checkpoint()
+    store.save(staging.dead_letters(raw), "dead_letters")
     return store.save(checked, name)

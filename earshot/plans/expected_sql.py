@@ -67,23 +67,20 @@ fact AS (
         min(event_type) AS event_type, max(duration) AS duration
     FROM staged GROUP BY event_id
 ),
-flagged AS (
-    SELECT user_id, event_ts, duration,
-        CASE WHEN lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) IS NULL
-               OR event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) > INTERVAL '30 minutes'
-             THEN 1 ELSE 0 END AS opens
-    FROM staged
+moments AS (
+    SELECT DISTINCT user_id, event_ts FROM staged
 ),
-numbered AS (
-    SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_ts
-                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_number
-    FROM flagged
+starts AS (
+    -- A session starts where the listener's latest earlier moment, if any, is over 30 minutes ago.
+    SELECT m.user_id, m.event_ts AS session_start, row_number() OVER (PARTITION BY m.user_id ORDER BY m.event_ts) AS place
+    FROM moments m ASOF LEFT JOIN moments e ON m.user_id = e.user_id AND m.event_ts > e.event_ts
+    WHERE e.event_ts IS NULL OR e.event_ts < m.event_ts - INTERVAL '30 minutes'
 ),
 sessions AS (
-    SELECT md5(concat_ws('-', user_id, CAST(session_number AS VARCHAR))) AS session_id, user_id,
-        min(event_ts) AS session_start, max(event_ts) AS session_end,
-        CAST(sum(coalesce(duration, 0)) AS BIGINT) AS session_duration
-    FROM numbered GROUP BY user_id, session_number
+    SELECT md5(concat_ws('-', o.user_id, CAST(o.place AS VARCHAR))) AS session_id, o.user_id, o.session_start,
+        max(s.event_ts) AS session_end, CAST(sum(coalesce(s.duration, 0)) AS BIGINT) AS session_duration
+    FROM staged s ASOF JOIN starts o ON s.user_id = o.user_id AND s.event_ts >= o.session_start
+    GROUP BY o.user_id, o.place, o.session_start
 ),
 pairs AS (
     SELECT episode_id, user_id, max(CASE WHEN event_type = 'complete' THEN 1 ELSE 0 END) AS completed
@@ -392,7 +389,7 @@ SELECT source_file_name, source_file_loaded_at, CAST(count(*) AS BIGINT) AS line
 FROM per_line GROUP BY source_file_name, source_file_loaded_at
 """
 
-DEDUPLICATED_SESSIONS_SQL = EVENT_CTES.replace("    FROM staged\n),\nnumbered", "    FROM fact\n),\nnumbered") + """
+DEDUPLICATED_SESSIONS_SQL = EVENT_CTES.replace("FROM staged\n),\nstarts", "FROM fact\n),\nstarts").replace("FROM staged s ASOF", "FROM fact s ASOF") + """
 SELECT session_id, user_id, session_start, session_end, session_duration FROM sessions
 """
 

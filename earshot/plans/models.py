@@ -30,7 +30,7 @@ class Models:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return raw_tables.spread(raw_tables.raw_event_files(self.spark, self.data_dir))
+        return raw_tables.raw_event_files(self.spark, self.data_dir)
 
     @cached_property
     def classified(self) -> DataFrame:

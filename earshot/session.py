@@ -24,12 +24,18 @@ ADAPTIVE_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "earshot",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "earshot",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the pipeline settings applied."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    """Create (or reuse) a session with the pipeline settings applied.
+
+    The master and the number of shuffle partitions stay what the cluster or
+    the submitting command sets, unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**ADAPTIVE_CONF, **PIPELINE_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -47,8 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the context).
-    Only when neither is set, as in a local test session, a fresh local folder is
-    created and registered as the checkpoint directory.
+    Only when neither is set and the master is local, as in tests, a fresh local
+    folder is created and registered as the checkpoint directory.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -56,6 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="earshot-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

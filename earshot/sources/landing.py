@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import posixpath
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.payload import strip_trailing_cr
 from earshot.operators.staging import (
     RAW_COLUMNS,
     classify_lines,
@@ -45,12 +47,12 @@ def _decoded(col):
 
 def read_event_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per line of each distinct file: data, the file's base name and
-    its path component."""
-    lines = spark.read.text(sorted(set(paths)))
+    its path component. Lines end with LF or CR LF; a CR elsewhere is part of its line."""
+    lines = spark.read.text(sorted(set(paths)), lineSep="\n")
     # Keep only the path component: schemes and authorities are spelled in
     # several ways (file:/x, file:///x, hdfs://host:port/x).
     path = F.regexp_replace(_decoded(F.col("_metadata.file_path")), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    return lines.select(F.col("value").alias("data"),
+    return lines.select(strip_trailing_cr("value").alias("data"),
                         _decoded(F.col("_metadata.file_name")).alias("source_file_name"),
                         path.alias("__path"))
 
@@ -93,4 +95,8 @@ def land_event_files(spark: SparkSession, loads: Sequence[str], store: TableStor
     lo = loaded_at if loaded_at.tzinfo else loaded_at.replace(tzinfo=dt.timezone.utc)
     hi = lo + dt.timedelta(microseconds=len(loads))
     landed = store.load(table).where(F.col("source_file_loaded_at").between(F.lit(lo), F.lit(hi)))
-    return landed.groupBy("source_file_name", "source_file_loaded_at").agg(F.count(F.lit(1)).alias("rows"))
+    counts = landed.groupBy("source_file_loaded_at").agg(F.count(F.lit(1)).alias("landed"))
+    given = [(posixpath.basename(_plain_path(path)), lo + dt.timedelta(microseconds=i)) for i, path in enumerate(loads)]
+    return (spark.createDataFrame(given, "source_file_name string, source_file_loaded_at timestamp")
+            .join(counts, "source_file_loaded_at", "left")
+            .select("source_file_name", "source_file_loaded_at", F.coalesce("landed", F.lit(0)).cast("long").alias("rows")))

@@ -49,16 +49,3 @@ def user_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "episode_extracts")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Parsing JSON is the costliest step per row. A raw table stored as one
-    unsplittable file would otherwise be parsed by a single task; a
-    round-robin repartition hands its rows to all cores. Inputs that already
-    have enough splits (any table of real size) are returned unchanged, so
-    no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

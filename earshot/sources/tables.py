@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TableStore:
@@ -19,6 +20,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A partitioned table without rows has no files to read its columns from.
+        self.schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -30,6 +33,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self.schemas[name] = df.schema
         return self.load(name)
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
@@ -38,14 +42,17 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self.schemas.setdefault(name, df.schema)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions ``df`` has rows for; others keep their files."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
+        self.schemas.setdefault(name, df.schema)
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
+        return reader.parquet(self.path(name))
 
     def load_or_empty(self, name: str, schema: str) -> DataFrame:
         """The table, or an empty frame with ``schema`` (DDL) when nothing has

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.payload import strip_trailing_cr
 from earshot.functions.rates import completion_rate
 from earshot.operators import fact as fact_ops
 from earshot.operators import sessions as sess
@@ -53,10 +54,10 @@ def read_line_stream(spark: SparkSession, source_glob: str, files_per_batch: int
     """Newly arriving JSON-lines files as a stream of lines, with the file path,
     base name and the micro-batch's time (stable when a batch is replayed)."""
     lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
-             .option("recursiveFileLookup", "true").load(source_glob))
+             .option("recursiveFileLookup", "true").option("lineSep", "\n").load(source_glob))
     path = F.col("_metadata.file_path")
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return lines.select(F.col("value").alias("data"), path.alias("__path"), name.alias("source_file_name"),
+    return lines.select(strip_trailing_cr("value").alias("data"), path.alias("__path"), name.alias("source_file_name"),
                         F.current_timestamp().alias("__batch_time"))
 
 
