@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,8 +21,10 @@ SIMILAR = 0.8
 # similarity 0.8 agrees in one with probability 0.999, one of 0.3 with 0.02.
 BANDS, BAND_VALUES = 24, 6
 VALUES = BANDS * BAND_VALUES
-#: Each text of a band's bucket is compared with so many central ones at a time.
-CENTERS = 8
+#: Each text of a bucket is compared with so many central ones at a time.
+CENTERS = 4
+#: Texts per call to the numeric code, which bounds its memory.
+TEXTS = 1000
 
 
 def shingle_counts(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,6 +122,35 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a binary, b binary")
 
 
+def _compare_with_centers(met: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links of the texts in each bucket (bucket, node) with its central ones; what is left of the buckets.
+
+    Centers are the texts that share most buckets with others. Left are the texts that are like
+    none of their bucket's centers, where there are several.
+    """
+    company = met.join(met.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("company"))
+    slot = F.pmod(F.xxhash64("node"), F.lit(CENTERS))
+    centers = (met.join(company, "node").groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("company", "node")).alias("center"))
+               .select("bucket", F.col("center.node").alias("center")))
+    beside = stored(met.join(centers, "bucket").select("bucket", F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"), "node"), "beside")
+    found = stored(_similar_pairs(beside.where("a != b").select("a", "b").distinct(), texts), "similar")
+    same = found.withColumn("like", F.lit(True))
+    left = (beside.join(same, ["a", "b"], "left").groupBy("bucket", "node")
+            .agg(F.max(F.coalesce("like", F.col("a") == F.col("b"))).alias("settled")).where("not settled").drop("settled"))
+    return found, stored(_in_company(left), "left")
+
+
+def _in_company(met: DataFrame) -> DataFrame:
+    """Without the buckets that hold a single text."""
+    return met.join(met.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket", "left_semi")
+
+
+def _shared_twice(met: DataFrame) -> DataFrame:
+    """Buckets of the texts that share two of the given buckets."""
+    other = met.select("node", F.col("bucket").alias("other"))
+    return stored(_in_company(met.join(other, "node").where("bucket < other").select(F.xxhash64("bucket", "other").alias("bucket"), "node")), "twice")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The class of near copies that each document belongs to: doc_id, class_id, class_text, text_key.
 
@@ -128,9 +159,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     smallest doc_id in the class; ``class_text`` names the class even if no document of it has an id.
 
     Equal texts are one node throughout. Texts that share a band of their signatures meet in a
-    bucket. Its most connected texts are compared with all others first; those that join none
-    of them are compared among themselves in further rounds, so the work grows with a
-    bucket's size and not with its square.
+    bucket, where all are compared with its few most connected texts. Those like none of
+    them meet again in buckets of two shared bands, which are far smaller, and there with
+    one set of central texts after the other until none is left. So the work doesn't grow
+    with the square of a large bucket. A similarity of 0.8 goes unseen with a probability of
+    0.001, and of 0.006 between texts that are unlike all central ones.
 
     Null and empty texts are equal to each other. Documents without a doc_id get a class only
     through others' ids, else null. Repeated rows stay, in the same class.
@@ -140,35 +173,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def bands(texts: pd.Series) -> pd.Series:
-        return pd.Series(band_keys(texts))
+        return pd.Series([keys for at in range(0, len(texts), TEXTS) for keys in band_keys(texts[at:at + TEXTS].reset_index(drop=True))])
 
     signed = stored(docs.select("doc_id", text_key().alias("text_key"), node.alias("node"), bands(text).alias("bands")), "signatures")
     banded = signed.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    met = stored(banded.join(shared, "bucket"), "buckets")
-    met = met.join(met.groupBy("node").agg(F.sum("size").alias("company")), "node").select("bucket", "node", "company")
+    met = stored(banded.join(shared, "bucket").select("bucket", "node"), "buckets")
     texts = (docs.select(node.alias("node"), text.alias("text")).join(met.select("node").distinct(), "node", "left_semi"))
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "texts")
 
-    links, roots = None, None
+    found, left = _compare_with_centers(met, texts)
+    links, met = [found], _shared_twice(left)
     while not met.isEmpty():
-        slot = F.pmod(F.xxhash64("node"), F.lit(CENTERS))
-        centers = (met.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("company", "node")).alias("center"))
-                   .select("bucket", F.col("center.node").alias("center")))
-        beside = stored(met.join(centers, "bucket"), "beside")
-        pairs = beside.where("node != center").select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct()
-        found = stored(_similar_pairs(pairs, texts), "similar")
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-        root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-        placed = (beside.join(root("node"), "node", "left").join(root("center"), "center", "left")
-                  .withColumn("settled", (F.col("node") == F.col("center")) | F.coalesce(F.col("node_root") == F.col("center_root"), F.lit(False))))
-        left = placed.groupBy("bucket", "node", "company").agg(F.max("settled").alias("settled")).where("not settled").drop("settled")
-        met = stored(left.join(left.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket", "left_semi"), "left")
-
-    if roots is None:
-        named = signed.withColumn("root", F.col("node"))
-    else:
-        named = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        found, met = _compare_with_centers(met, texts)
+        links.append(found)
+    roots = components(reduce(DataFrame.unionByName, links))
+    named = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return named.join(classes, "root").select("doc_id", "class_id", F.hex("root").alias("class_text"), "text_key")

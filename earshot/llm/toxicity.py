@@ -23,6 +23,8 @@ LANDMARKS = 400
 STEPS = ((1, 1), (1, 2), (2, 1), (2, 2))
 DECAY = 0.6
 BUCKETS = 1 << 18
+#: Texts per call to the numeric code, which bounds its memory.
+TEXTS = 1000
 
 # Letters written apart, as in "a b c".
 SPACED = re.compile(r"(?<=(?<!\S)\S) (?=\S(?!\S))")
@@ -113,7 +115,10 @@ class ToxicityModel:
         return np.bincount(owner, self.triples[key] * weight, len(words)) + self.bias
 
     def worst_words(self, texts: pd.Series) -> np.ndarray:
-        """The two highest word scores of each text, repeats apart; -2 where there is none."""
+        """The two highest word scores of each text; -2 where there is none."""
+        return np.concatenate([np.zeros((0, 2)), *(self._worst_words(texts[at:at + TEXTS]) for at in range(0, len(texts), TEXTS))])
+
+    def _worst_words(self, texts: pd.Series) -> np.ndarray:
         words = texts.map(words_of)
         number, distinct = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
         scores = np.maximum(self.word_scores(bare(distinct)), -2.0)[number]
