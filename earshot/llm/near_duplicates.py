@@ -21,8 +21,8 @@ SIMILAR = 0.8
 # similarity 0.8 agrees in one with probability 0.999, one of 0.3 with 0.02.
 BANDS, BAND_VALUES = 24, 6
 VALUES = BANDS * BAND_VALUES
-#: Each text of a bucket is compared with so many central ones at a time.
-CENTERS = 4
+#: Each text of a bucket is compared with so many central ones at first, and with more in the smaller buckets of later rounds.
+CENTERS, LATER_CENTERS = 4, 32
 #: Texts per call to the numeric code, which bounds its memory.
 TEXTS = 1000
 
@@ -122,14 +122,14 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a binary, b binary")
 
 
-def _compare_with_centers(met: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _compare_with_centers(met: DataFrame, texts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
     """Links of the texts in each bucket (bucket, node) with its central ones; what is left of the buckets.
 
     Centers are the texts that share most buckets with others. Left are the texts that are like
     none of their bucket's centers, where there are several.
     """
     company = met.join(met.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("company"))
-    slot = F.pmod(F.xxhash64("node"), F.lit(CENTERS))
+    slot = F.pmod(F.xxhash64("node"), F.lit(most))
     centers = (met.join(company, "node").groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("company", "node")).alias("center"))
                .select("bucket", F.col("center.node").alias("center")))
     beside = stored(met.join(centers, "bucket").select("bucket", F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"), "node"), "beside")
@@ -182,10 +182,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = (docs.select(node.alias("node"), text.alias("text")).join(met.select("node").distinct(), "node", "left_semi"))
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "texts")
 
-    found, left = _compare_with_centers(met, texts)
+    found, left = _compare_with_centers(met, texts, CENTERS)
     links, met = [found], _shared_twice(left)
     while not met.isEmpty():
-        found, met = _compare_with_centers(met, texts)
+        found, met = _compare_with_centers(met, texts, LATER_CENTERS)
         links.append(found)
     roots = components(reduce(DataFrame.unionByName, links))
     named = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
