@@ -86,8 +86,9 @@ USER_LOOKUP_OPTIONS = {"parquet.bloom.filter.enabled#user_id": "true"}
 
 
 def for_user_lookup(fact: DataFrame) -> DataFrame:
-    """Sort each output file by user_id so row-group statistics are tight."""
-    return fact.sortWithinPartitions("user_id")
+    """Give each output file its own range of listeners, so a look-up skips most
+    files. A very active listener's events spread over several by time."""
+    return fact.repartitionByRange("user_id", "event_ts").sortWithinPartitions("user_id", "event_ts")
 
 
 def user_events(fact: DataFrame, user_id: str) -> DataFrame:

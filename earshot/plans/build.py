@@ -1,9 +1,8 @@
 """Whole-pipeline jobs: build every model and run the checks, full refresh
 from the raw tables, and export of the KPI marts.
 
-A build parses each raw line once: the labelled event frame is written as a
-table first (cutting lineage there), and staging, quarantine, fact, sessions
-and marts are all read from it.
+A build stores typed staged events and quarantined rows first. Sessions, fact,
+marts and checks read those tables, never the raw text.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from earshot.operators import fact as fact_ops
 from earshot.operators import quality, sessions, staging
 from earshot.operators.engagement import episode_engagement
 from earshot.session import apply_pipeline_conf
-from earshot.sources.export import EXPORT_CSV_OPTIONS, export_csv
+from earshot.sources.export import export_csv, read_export
 from earshot.sources.tables import TableStore, publish_view
 
 # Folder names of the KPI exports, and the marts they hold.
@@ -45,15 +44,14 @@ class Build:
 
 def build_models(spark: SparkSession, raw: DataFrame, raw_users: DataFrame, raw_episodes: DataFrame,
                  store: TableStore) -> Build:
-    """Build every model; staging and sessions as views, dimensions, fact and
-    marts as stored tables (dimensions and fact with display labels)."""
+    """Build and store every model (dimensions and fact with display labels).
+    Staging and sessions are also views that SQL can query by name."""
     apply_pipeline_conf(spark)
-    labelled = store.save(staging.classify_lines(raw), "events_labelled")
-    staged = publish_view(staging.staged_from_classified(labelled), "stage_events")
-    quarantine = publish_view(staging.quarantine_from_classified(labelled), "quarantine_events")
+    staged = publish_view(store.save(staging.stage_events(raw), "stage_events"), "stage_events")
+    quarantine = publish_view(store.save(staging.quarantine_events(raw), "quarantine_events"), "quarantine_events")
     users = publish_view(staging.stage_users(raw_users), "stage_users")
     episodes = publish_view(staging.stage_episodes(raw_episodes), "stage_episodes")
-    session_view = publish_view(sessions.sessionize(staged), "user_sessions")
+    session_view = publish_view(store.save(sessions.sessionize(staged), "user_sessions"), "user_sessions")
 
     dim_users_stored = store.save(dims.labelled(dims.dim_users(users), dims.USER_DISPLAY_NAMES), "dim_users")
     dim_episodes_stored = store.save(dims.labelled(dims.dim_episodes(episodes), dims.EPISODE_DISPLAY_NAMES),
@@ -86,7 +84,7 @@ def transform_and_test(spark: SparkSession, raw: DataFrame, raw_users: DataFrame
 
 
 def export_kpis(engagement: DataFrame, metrics: DataFrame, export_root: str) -> None:
-    """Write both KPI marts as header CSV folders under ``export_root``."""
+    """Write both KPI marts as CSV folders under ``export_root``."""
     export_csv(engagement.orderBy(F.desc("completion_rate"), F.asc("episode_id")),
                f"{export_root}/{KPI_EXPORTS[0]}")
     export_csv(metrics, f"{export_root}/{KPI_EXPORTS[1]}")
@@ -96,9 +94,8 @@ def export_report(spark: SparkSession, export_root: str) -> DataFrame:
     """Read each export back: (mart, header, rows) with rows the data lines written."""
     parts = []
     for mart in KPI_EXPORTS:
-        path = f"{export_root}/{mart}"
-        header = ",".join(spark.read.options(**EXPORT_CSV_OPTIONS).csv(path).columns)
-        rows = spark.read.options(**EXPORT_CSV_OPTIONS).csv(path).agg(F.count(F.lit(1)).alias("rows"))
+        header, records = read_export(spark, f"{export_root}/{mart}")
+        rows = records.agg(F.count(F.lit(1)).alias("rows"))
         parts.append(rows.select(F.lit(mart).alias("mart"), F.lit(header).alias("header"),
                                  F.col("rows").cast("long")))
     return parts[0].unionByName(parts[1])

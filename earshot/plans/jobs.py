@@ -2,9 +2,9 @@
 ``(spark, data_dir)`` that reads the raw tables in ``data_dir`` and returns
 the result as a DataFrame.
 
-Jobs whose purpose includes storing a table write it, with Spark, to a new
-folder under the session's shared checkpoint folder and return what was
-stored.
+Jobs whose purpose includes storing a table write it with Spark and return what
+was stored. ``tables`` names the folder that keeps their tables from run to run;
+without it each run uses a new folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ USER_TRACKED = ("signup_date", "country")
 EPISODE_TRACKED = ("podcast_id", "title", "release_date", "duration_seconds")
 
 
-def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, scratch_dir(spark, purpose))
+def _store(spark: SparkSession, purpose: str, tables: str | None = None) -> TableStore:
+    return TableStore(spark, tables or scratch_dir(spark, purpose))
 
 
 # ---- staging -----------------------------------------------------------------------------------
@@ -48,12 +48,12 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models(spark, data_dir).staged
 
 
-def stage_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_events_strict(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Staged events under the strict failure mode, stored: a row that passes
     the quarantine rules but cannot be typed fails the job before any table
     is replaced."""
     m = Models(spark, data_dir)
-    return build.store_staged_strict(m.raw, _store(spark, "strict"))
+    return build.store_staged_strict(m.raw, _store(spark, "strict", tables))
 
 
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,10 @@ def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models(spark, data_dir).quarantine
 
 
-def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letters(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Raw rows that are not one JSON value, written as the dead-letter table."""
     m = Models(spark, data_dir)
-    return _store(spark, "dead-letters").save(staging.dead_letters_from_classified(m.classified), "dead_letters")
+    return _store(spark, "dead-letters", tables).save(staging.dead_letters_from_classified(m.classified), "dead_letters")
 
 
 def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,21 +87,21 @@ def user_sessions_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return sess.sessionize(Models(spark, data_dir).fact)
 
 
-def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_events(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """The de-duplicated fact, stored with its display labels."""
-    stored = _store(spark, "fact").save(fact_ops.to_display_names(Models(spark, data_dir).fact), "fact_user_events")
+    stored = _store(spark, "fact", tables).save(fact_ops.to_display_names(Models(spark, data_dir).fact), "fact_user_events")
     return fact_ops.from_display_names(stored)
 
 
-def episode_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_engagement(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Unique plays, unique completions and completion rate per episode, stored."""
-    stored = _store(spark, "marts").save(Models(spark, data_dir).engagement, "mart_top_episodes")
+    stored = _store(spark, "marts", tables).save(Models(spark, data_dir).engagement, "mart_top_episodes")
     return stored.orderBy(F.desc("completion_rate"), F.asc("episode_id"))
 
 
-def user_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_session_metrics(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Mean session listening time, session count and first/last dates per user, stored."""
-    return _store(spark, "marts").save(Models(spark, data_dir).session_metrics, "mart_user_session_metrics")
+    return _store(spark, "marts", tables).save(Models(spark, data_dir).session_metrics, "mart_user_session_metrics")
 
 
 def top_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +109,17 @@ def top_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.top_episodes(engagement.episode_engagement(Models(spark, data_dir).staged, ordered=False), TOP_N)
 
 
-def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_users(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """The user dimension, stored with display labels."""
-    stored = _store(spark, "dims").save(dims.labelled(Models(spark, data_dir).dim_users, dims.USER_DISPLAY_NAMES),
+    stored = _store(spark, "dims", tables).save(dims.labelled(Models(spark, data_dir).dim_users, dims.USER_DISPLAY_NAMES),
                                         "dim_users")
     return dims.unlabelled(stored, dims.USER_DISPLAY_NAMES)
 
 
-def dim_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_episodes(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """The episode dimension, stored with display labels."""
     m = Models(spark, data_dir)
-    stored = _store(spark, "dims").save(dims.labelled(m.dim_episodes, dims.EPISODE_DISPLAY_NAMES), "dim_episodes")
+    stored = _store(spark, "dims", tables).save(dims.labelled(m.dim_episodes, dims.EPISODE_DISPLAY_NAMES), "dim_episodes")
     return dims.unlabelled(stored, dims.EPISODE_DISPLAY_NAMES)
 
 
@@ -203,14 +203,14 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- fact layout and reads ---------------------------------------------------------------------
 
-def _fact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fact_by_day(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     fact = fact_ops.layout_by_day(fact_ops.with_event_date(Models(spark, data_dir).fact))
-    return _store(spark, "fact-by-day").save(fact, "fact_by_day", partition_by=fact_ops.DAY_LAYOUT)
+    return _store(spark, "fact-by-day", tables).save(fact, "fact_by_day", partition_by=fact_ops.DAY_LAYOUT)
 
 
-def write_fact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_fact_by_day(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """The fact with event_date, stored partitioned by event_date and event_type."""
-    return _fact_by_day(spark, data_dir).select(*fact_ops.FACT_COLUMNS, "event_date")
+    return _fact_by_day(spark, data_dir, tables).select(*fact_ops.FACT_COLUMNS, "event_date")
 
 
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,10 +233,15 @@ def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_events_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One listener's fact rows, read from the stored fact with the filter pushed to the scan."""
-    stored = _store(spark, "fact").save(fact_ops.for_user_lookup(Models(spark, data_dir).fact), "fact",
-                                        options=fact_ops.USER_LOOKUP_OPTIONS)
-    return fact_ops.user_events(stored, LOOKUP_USER)
+    """One listener's fact rows. Copies of an event share its listener, so other
+    listeners' events are dropped before the de-duplication."""
+    return fact_ops.fact_events(Models(spark, data_dir).staged.where(F.col("user_id") == LOOKUP_USER))
+
+
+def store_fact_by_user(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """The fact stored for frequent look-ups by listener (see ``fact_ops.user_events``)."""
+    return _store(spark, "fact", tables).save(fact_ops.for_user_lookup(Models(spark, data_dir).fact), "fact_by_user",
+                                              options=fact_ops.USER_LOOKUP_OPTIONS)
 
 
 # ---- quality -----------------------------------------------------------------------------------
@@ -281,6 +286,18 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- dimension history -------------------------------------------------------------------------
 
+def _keep_history(store: TableStore, name: str, extracts: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
+    """Bring a stored history up to date with the extracts that are newer than all its versions."""
+    if not store.exists(name):
+        return store.save(history.snapshot_dimension(extracts, key, tracked), name)
+    kept = store.load(name)
+    latest = kept.agg(F.max("valid_from")).first()[0]
+    newer = extracts if latest is None else extracts.where(F.col("extract_date") > F.lit(latest))
+    for row in newer.select("extract_date").distinct().orderBy("extract_date").collect():
+        kept = history.apply_extract(kept, newer.where(F.col("extract_date") == F.lit(row[0])), key, tracked).checkpoint()
+    return store.save(kept.checkpoint(), name)
+
+
 def _user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_dimension(raw_tables.user_extracts(spark, data_dir), "user_id", USER_TRACKED)
 
@@ -289,14 +306,16 @@ def _episode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_dimension(raw_tables.episode_extracts(spark, data_dir), "episode_id", EPISODE_TRACKED)
 
 
-def snapshot_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of users from the weekly extracts, stored."""
-    return _store(spark, "history").save(_user_history(spark, data_dir), "user_history")
+def snapshot_users(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Type-2 history of users from the weekly extracts; a kept one takes in only newer extracts."""
+    return _keep_history(_store(spark, "history", tables), "user_history", raw_tables.user_extracts(spark, data_dir),
+                         "user_id", USER_TRACKED)
 
 
-def snapshot_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of episodes from the weekly extracts, stored."""
-    return _store(spark, "history").save(_episode_history(spark, data_dir), "episode_history")
+def snapshot_episodes(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Type-2 history of episodes from the weekly extracts; a kept one takes in only newer extracts."""
+    return _keep_history(_store(spark, "history", tables), "episode_history",
+                         raw_tables.episode_extracts(spark, data_dir), "episode_id", EPISODE_TRACKED)
 
 
 def events_with_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,17 +343,17 @@ def episode_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_LOAD_BEFORE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
 
-def _split_loads(spark: SparkSession, data_dir: str) -> tuple[Models, DataFrame, DataFrame]:
+def _split_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     m = Models(spark, data_dir)
     loaded = F.col("source_file_loaded_at")
     first = staging.stage_events(m.raw.where(loaded < F.lit(FIRST_LOAD_BEFORE)))
     later = staging.stage_events(m.raw.where(loaded >= F.lit(FIRST_LOAD_BEFORE)))
-    return m, first, later
+    return first, later
 
 
 def append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact built over the first load, then only new keys of later loads appended."""
-    _, first, later = _split_loads(spark, data_dir)
+    first, later = _split_loads(spark, data_dir)
     store = _store(spark, "incremental")
     incremental.append_fact(store, first)
     return incremental.append_fact(store, later)
@@ -342,7 +361,7 @@ def append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-laid-out fact over the first load, then only days with new events rebuilt."""
-    _, first, later = _split_loads(spark, data_dir)
+    first, later = _split_loads(spark, data_dir)
     store = _store(spark, "incremental")
     store.save(fact_ops.layout_by_day(fact_ops.with_event_date(fact_ops.fact_events(first))), "fact_by_day",
                partition_by=fact_ops.DAY_LAYOUT)
@@ -351,52 +370,52 @@ def upsert_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_sessions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions over the first load, then users touched by later loads recomputed."""
-    m, first, later = _split_loads(spark, data_dir)
+    first, later = _split_loads(spark, data_dir)
     store = _store(spark, "incremental")
-    first_sessions = sess.sessionize(first)
-    incremental.store_by_key(store, first_sessions, "sessions", "user_id", 64)
-    incremental.store_by_key(store, sess.user_session_metrics(first_sessions), "user_session_metrics", "user_id", 64)
-    return incremental.refresh_sessions(store, m.staged, later)
+    incremental.store_by_key(store, sess.sessionize(incremental.store_events(store, first, 1)), "sessions", "user_id", 64)
+    incremental.store_by_key(store, sess.user_session_metrics(store.load("sessions")), "user_session_metrics", "user_id", 64)
+    return incremental.refresh_sessions(store, incremental.store_events(store, later, 2))
 
 
 def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episode engagement over the first load, then touched episodes recomputed."""
-    m, first, later = _split_loads(spark, data_dir)
+    first, later = _split_loads(spark, data_dir)
     store = _store(spark, "incremental")
+    first = incremental.store_events(store, first, 1)
     incremental.store_by_key(store, engagement.episode_engagement(first, ordered=False), "episode_engagement",
                              "episode_id", 64)
-    return incremental.refresh_engagement(store, m.staged, later)
+    return incremental.refresh_engagement(store, incremental.store_events(store, later, 2))
 
 
 # ---- whole builds ------------------------------------------------------------------------------
 
-def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_results(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """The 24 declared checks over one build of every model."""
     m = Models(spark, data_dir)
-    store = _store(spark, "build")
+    store = _store(spark, "build", tables)
     b = build.build_models(spark, m.raw, raw_tables.raw_users(spark, data_dir),
                            raw_tables.raw_episodes(spark, data_dir), store)
     return build.record_checks(b.checks, store)
 
 
-def transform_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_and_test(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Build every model from the raw tables as they stand, store the marts, run the checks."""
     m = Models(spark, data_dir)
     return build.transform_and_test(spark, m.raw, raw_tables.raw_users(spark, data_dir),
-                                    raw_tables.raw_episodes(spark, data_dir), _store(spark, "build"))
+                                    raw_tables.raw_episodes(spark, data_dir), _store(spark, "build", tables))
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Replace the raw tables, rebuild, check, and export the KPI marts if all checks pass."""
-    store = _store(spark, "refresh")
+    store = _store(spark, "refresh", tables)
     return build.full_refresh(spark, raw_tables.raw_event_files(spark, data_dir),
                               raw_tables.raw_users(spark, data_dir), raw_tables.raw_episodes(spark, data_dir),
                               store, f"{store.root}/exports")
 
 
-def export_kpi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_kpi_csv(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Both KPI marts exported as header CSV; one row per export read back."""
     m = Models(spark, data_dir)
-    root = f"{_store(spark, 'exports').root}"
+    root = f"{_store(spark, 'exports', tables).root}"
     build.export_kpis(engagement.episode_engagement(m.staged, ordered=False), m.session_metrics, root)
     return build.export_report(spark, root)

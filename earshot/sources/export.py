@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Header CSV with quotes doubled inside quoted fields and spaces kept as they are.
+# Quotes are doubled inside quoted fields, and spaces stay as they are. The header is a
+# row of the first file, so none of the files has one of its own.
 EXPORT_CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -14,11 +16,26 @@ EXPORT_CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as header CSV under ``path``, replacing an earlier export.
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV under ``path``, replacing an earlier export.
 
-    Rows are written by many tasks in parallel; ``single_file`` gathers them
-    into one file, which is only sensible for small marts.
+    Many tasks write the rows in parallel. The files joined in name order are
+    one CSV text with a single header line.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**EXPORT_CSV_OPTIONS).csv(path)
+    header = df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(c).alias(c) for c in df.columns])
+    rows = df.select(*[F.col(c).cast("string") for c in df.columns])
+    header.union(rows).write.mode("overwrite").options(**EXPORT_CSV_OPTIONS).csv(path)
+
+
+def read_export(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The header line of an export, and its records as text."""
+    options = EXPORT_CSV_OPTIONS | {"multiLine": "true"}
+    files = spark.read.text(path)
+    first = files.select(F.min("_metadata.file_path")).first()[0]
+    header = files.where(F.col("_metadata.file_path") == first).first()[0]
+    columns = header.split(",")
+    records = spark.read.options(**options).schema(", ".join(f"`{c}` string" for c in columns)).csv(path)
+    is_header = F.lit(True)
+    for c in columns:
+        is_header = is_header & F.col(c).eqNullSafe(F.lit(c))
+    return header, records.where(~is_header)

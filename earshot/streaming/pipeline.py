@@ -24,7 +24,7 @@ from earshot.functions.rates import completion_rate
 from earshot.operators import fact as fact_ops
 from earshot.operators import sessions as sess
 from earshot.operators import staging
-from earshot.plans.incremental import BUCKET, _bucket, stored_keys_on_dates
+from earshot.plans.incremental import BUCKET, _bucket, earliest_change, stored_keys_on_dates
 from earshot.session import apply_pipeline_conf, shared_dir
 from earshot.sources.raw import RAW_EVENT_FILES_SCHEMA
 from earshot.sources.tables import TableStore
@@ -39,7 +39,6 @@ FACT_DDL = ("event_id string, event_ts timestamp_ntz, user_id string, episode_id
             "duration int, event_date date, batch_id int")
 COUNT_DELTAS_DDL = "event_date date, event_type string, events long, batch_id int"
 PAIR_FLAGS_DDL = "episode_id string, user_id string, played int, completed int, batch_id int"
-SESSION_EVENTS_DDL = "user_id string, event_ts timestamp_ntz, duration int, key_bucket int, batch_id int"
 SESSIONS_DDL = ("session_id string, user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
                 "session_duration long, key_bucket int")
 
@@ -71,6 +70,8 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 
 
 def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by=()) -> None:
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # few files per folder
     store.overwrite_partitions(df.withColumn(BATCH, F.lit(batch_id)), name, (*partition_by, BATCH))
 
 
@@ -188,8 +189,9 @@ def current_engagement(store: TableStore) -> DataFrame:
 
 def sessions_stream(spark: SparkSession, raw: DataFrame, store: TableStore, checkpoint: str,
                     buckets: int = 64, gap: str = "30 minutes") -> DataFrame:
-    """Keep staged events laid out by user bucket and revise the sessions of
-    every user a batch touches, rewriting only those users' buckets.
+    """Keep staged events laid out by date and revise the sessions of every user
+    a batch touches, reading only the dates from the first session that can
+    change and rewriting only those users' buckets.
 
     A user's sessions that ended more than ``gap`` before the earliest event
     the batch brings for that user cannot change, in content or in number, so
@@ -203,20 +205,18 @@ def sessions_stream(spark: SparkSession, raw: DataFrame, store: TableStore, chec
     user_keys = [BUCKET, "user_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_events(batch).select("user_id", "event_ts", "duration").withColumn(
-            BUCKET, _bucket("user_id", buckets)).persist()
-        _write_batch(store, staged, "session_events", batch_id, partition_by=(BUCKET,))
-        touched = staged.groupBy(*user_keys).agg(F.min("event_ts").alias("first_new_ts"))
-        events = (store.load_or_empty("session_events", SESSION_EVENTS_DDL).where(F.col(BATCH) <= batch_id)
-                  .join(touched.select(*user_keys), user_keys, "left_semi"))
-        if store.exists("sessions"):
-            stored = store.load("sessions").join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
+        staged = fact_ops.with_event_date(staging.stage_events(batch).select("user_id", "event_ts", "duration")).persist()
+        _write_batch(store, staged, "session_events", batch_id, partition_by=("event_date",))
+        touched = staged.groupBy("user_id").agg(F.min("event_ts").alias("first_new_ts")).withColumn(
+            BUCKET, _bucket("user_id", buckets))
+        stored = store.load_or_empty("sessions", SESSIONS_DDL).join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
+        since = earliest_change(stored, touched, gap)
+        if since is not None:
+            events = store.load("session_events").where((F.col(BATCH) <= batch_id) & (F.col("event_date") >= F.lit(since.date())))
             others = stored.join(touched.select(*user_keys), user_keys, "left_anti")
             revised = sess.revise_sessions(stored.drop(BUCKET), events, touched, gap)
-            fresh = others.unionByName(revised.withColumn(BUCKET, _bucket("user_id", buckets))).checkpoint()
-        else:
-            fresh = sess.sessionize(events).withColumn(BUCKET, _bucket("user_id", buckets))
-        store.overwrite_partitions(fresh, "sessions", (BUCKET,))
+            fresh = others.unionByName(revised.withColumn(BUCKET, _bucket("user_id", buckets)))
+            store.overwrite_partitions(fresh.hint("rebalance", BUCKET).checkpoint(), "sessions", (BUCKET,))
         staged.unpersist()
 
     run_stream(raw, handle, checkpoint)
