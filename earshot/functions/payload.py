@@ -112,6 +112,17 @@ def event_fields(data: Column | str) -> Column:
     return F.from_json(_col(data), PAYLOAD_SCHEMA)
 
 
+def device_os(data: Column | str) -> Column:
+    """The field ``os`` of the top-level object ``device``, read like the event fields.
+
+    NULL when ``device`` is absent or not an object. A string that holds JSON text is no
+    object, which only the typed parse can tell; the text parse keeps a repeated key's last value.
+    """
+    is_object = F.from_json(_col(data), "device struct<os string>")["device"].isNotNull()
+    device = F.from_json(_col(data), "device string")["device"]
+    return F.when(is_object, F.from_json(device, "os string")["os"])
+
+
 def strip_trailing_cr(data: Column | str) -> Column:
     """The line without one trailing carriage return (CR LF files)."""
     return F.regexp_replace(_col(data), r"\r\z", "")

@@ -9,6 +9,7 @@ large the dimension grows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -67,6 +68,23 @@ def apply_extract(history: DataFrame, extract: DataFrame, key: str, check_cols:
     return kept.unionByName(new_versions)
 
 
+def extract_changes(updated: DataFrame, extract: DataFrame, key: str, extract_date: dt.date) -> DataFrame:
+    """What one extract changed, in one row, told from the history after it (``updated``).
+
+    new_ids had no version before, changed_ids got another version, unchanged_ids are the
+    extract's other ids, and absent_ids have an earlier version but aren't in the extract.
+    """
+    opened = F.col("valid_from") == F.lit(extract_date)
+    per_id = updated.groupBy(key).agg(F.max(opened).alias("opened"), F.max(F.col("valid_from") < F.lit(extract_date)).alias("known"))
+    present = extract.select(key).distinct().withColumn("present", F.lit(True))
+    ids = per_id.join(present, key, "left")
+    here = F.col("present").isNotNull()
+    return ids.agg(F.count_if(here & ~F.col("known")).alias("new_ids"),
+                   F.count_if(here & F.col("known") & F.col("opened")).alias("changed_ids"),
+                   F.count_if(here & ~F.col("opened")).alias("unchanged_ids"),
+                   F.count_if(~here & F.col("known")).alias("absent_ids"))
+
+
 def dimension_as_of(events: DataFrame, history: DataFrame, key: str, columns: Sequence[str],
                     ts_col: str = "event_ts") -> DataFrame:
     """Each event with the version of ``key`` in force at its time.

@@ -9,16 +9,18 @@ The plain formulation is a window over each user's whole history, which puts
 every event of a user in one task. One runaway client can send a large share
 of all events, so the work is split by time instead:
 
-1. Events are partitioned by (user, hour bucket). Within a bucket a window
+1. A user's events of one moment are summed, with a partial step before the
+   shuffle, so a burst shrinks to its distinct timestamps.
+2. These moments are partitioned by (user, hour bucket). Within a bucket a window
    finds local gaps and cuts the bucket into *fragments*, which are
    pre-aggregated (first, last, summed duration) before anything else moves.
-2. Fragments, at most a few per user-hour, are ordered per user: a fragment
+3. Fragments, at most a few per user-hour, are ordered per user: a fragment
    opens a session when the user's previous fragment ended more than the gap
    earlier. A running sum of those openings numbers the sessions.
-3. Fragments sharing a number are merged into sessions.
+4. Fragments sharing a number are merged into sessions.
 
-Only step 1 touches every event, and each of its tasks holds one user-hour.
-Step 2 sees one row per fragment, so even a user with a third of all events
+Only step 1 touches every event, and each task of step 2 holds one user-hour.
+Step 3 sees one row per fragment, so even a user with a third of all events
 contributes at most the number of hours covered plus its session count.
 """
 
@@ -32,14 +34,16 @@ from earshot.functions.keys import surrogate_key
 SESSION_COLUMNS = ("session_id", "user_id", "session_start", "session_end", "session_duration")
 
 
-def numbered_sessions(events: DataFrame, gap: str = "30 minutes", bucket: str = "hour",
-                      user_col: str = "user_id", ts_col: str = "event_ts", duration_col: str = "duration") -> DataFrame:
-    """Sessions as (user_id, session_number, session_start, session_end,
-    session_duration), numbered from 1 per user (see the module docstring)."""
+def _numbered_fragments(events: DataFrame, gap: str, bucket: str, user_col: str, ts_col: str, duration_col: str,
+                        label_col: str | None = None) -> DataFrame:
+    """Fragments with the number of their session; with ``label_col`` also the distinct
+    values it has in them, as ``labels`` (structs, so that NULL is one of them)."""
     limit = F.expr(f"INTERVAL {gap}")
+    label = [F.struct(F.col(label_col).alias("value")).alias("label")] if label_col else []
     ev = events.select(F.col(user_col).alias("user_id"), F.col(ts_col).alias("ts"),
-                       F.coalesce(F.col(duration_col).cast("long"), F.lit(0)).alias("dur"))
+                       F.coalesce(F.col(duration_col).cast("long"), F.lit(0)).alias("dur"), *label)
     ev = ev.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    ev = ev.groupBy("user_id", "ts", *(["label"] if label else [])).agg(F.sum("dur").alias("dur"))
     ev = ev.withColumn("bucket", F.date_trunc(bucket, F.col("ts")))
 
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
@@ -47,14 +51,21 @@ def numbered_sessions(events: DataFrame, gap: str = "30 minutes", bucket: str =
     ev = ev.withColumn("cut", F.when(prev.isNotNull() & ((F.col("ts") - prev) > limit), 1).otherwise(0))
     ev = ev.withColumn("fragment", F.sum("cut").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     fragments = ev.groupBy("user_id", "bucket", "fragment").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("dur").alias("dur"))
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("dur").alias("dur"),
+        *([F.collect_set("label").alias("labels")] if label else []))
 
     per_user = Window.partitionBy("user_id").orderBy("bucket", "fragment")
     prev_last = F.lag("last_ts").over(per_user)
     opens = F.when(prev_last.isNull() | ((F.col("first_ts") - prev_last) > limit), 1).otherwise(0)
-    numbered = fragments.withColumn("opens", opens).withColumn(
+    return fragments.withColumn("opens", opens).withColumn(
         "session_number", F.sum("opens").over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
 
+
+def numbered_sessions(events: DataFrame, gap: str = "30 minutes", bucket: str = "hour",
+                      user_col: str = "user_id", ts_col: str = "event_ts", duration_col: str = "duration") -> DataFrame:
+    """Sessions as (user_id, session_number, session_start, session_end,
+    session_duration), numbered from 1 per user (see the module docstring)."""
+    numbered = _numbered_fragments(events, gap, bucket, user_col, ts_col, duration_col)
     return numbered.groupBy("user_id", "session_number").agg(
         F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
         F.sum("dur").cast("long").alias("session_duration"))
@@ -112,3 +123,15 @@ def user_session_metrics(sessions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.min("session_start").cast("date").alias("first_session_date"),
         F.max("session_end").cast("date").alias("last_session_date"))
+
+
+def sessions_by_label(events: DataFrame, label: str, gap: str = "30 minutes", bucket: str = "hour") -> DataFrame:
+    """Per value of the events' column ``label`` (NULL is one): the sessions with at least one
+    such event, and the summed duration of those events. Columns: label, sessions, listening_seconds."""
+    fragments = _numbered_fragments(events, gap, bucket, "user_id", "event_ts", "duration", label)
+    counted = (fragments.select("user_id", "session_number", F.explode("labels").alias("label")).distinct()
+               .groupBy("label").agg(F.count(F.lit(1)).alias("sessions")))
+    seconds = events.groupBy(F.struct(F.col(label).alias("value")).alias("label")).agg(
+        F.coalesce(F.sum(F.col("duration").cast("long")), F.lit(0)).alias("listening_seconds"))
+    return seconds.join(counted, "label", "left").select(
+        F.col("label.value").alias(label), F.coalesce("sessions", F.lit(0)).alias("sessions"), "listening_seconds")

@@ -16,6 +16,7 @@ from earshot.functions.keys import surrogate_key
 from earshot.functions.payload import (
     CORRUPT,
     EVENT_TYPES,
+    device_os,
     event_fields_checked,
     nothing_after_value,
     has_timestamp_shape,
@@ -114,6 +115,12 @@ def staged_from_classified(classified: DataFrame, keep_raw: bool = False) -> Dat
     return valid.select(*_typed_event_columns(), *extra)
 
 
+def staged_with_device(classified: DataFrame) -> DataFrame:
+    """Valid events with the operating system of the listening device (``device_os``)."""
+    valid = classified.where((F.col("line_kind") == JSON) & F.col("issue_type").isNull())
+    return valid.select(*_typed_event_columns(), device_os("data").alias("device_os"))
+
+
 def quarantine_from_classified(classified: DataFrame) -> DataFrame:
     """Invalid JSON rows with their fields as text and the first broken rule."""
     f = F.col("f")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ from earshot.sources.tables import TableStore, publish_view
 # Folder names of the KPI exports, and the marts they hold.
 KPI_EXPORTS = ("mart_top_episodes", "mart_user_session_metrics")
 
+# SQL names of the published views, with the stored tables they read, and of the published tables.
+PUBLISHED_VIEWS = {
+    "stg_user_events": "stage_events",
+    "stg_user_events_invalid": "quarantine_events",
+    "stg_users": "stage_users",
+    "stg_episodes": "stage_episodes",
+    "int_user_sessions": "user_sessions",
+}
+PUBLISHED_TABLES = ("dim_users", "dim_episodes", "fact_user_events", "mart_top_episodes", "mart_user_session_metrics")
+
 
 @dataclass
 class Build:
@@ -67,14 +78,39 @@ def build_models(spark: SparkSession, raw: DataFrame, raw_users: DataFrame, raw_
 
 
 def record_checks(checks: DataFrame, store: TableStore, run_at: dt.datetime | None = None) -> DataFrame:
-    """Store this run's check results and append them, stamped with the run
+    """Store this run's check results and append them, with the run's number and
     time, to the ``check_history`` table. Returns the stored results."""
     stamp = run_at or dt.datetime.now(dt.timezone.utc)
+    earlier = store.load("check_history").agg(F.max("run")).first()[0] if store.exists("check_history") else 0
     stored = store.save(checks, "check_results")
-    store.append(stored.withColumn("run_at", F.lit(stamp)), "check_history")
+    store.append(stored.select(F.lit(earlier + 1).alias("run"), "*", F.lit(stamp).alias("run_at")), "check_history")
     return stored
 
 
+def publish_models(spark: SparkSession, build: Build, store: TableStore) -> DataFrame:
+    """Give every model of a build its SQL name, replacing what an earlier build published.
+
+    Dimensions, fact and marts become catalog tables, the rest catalog views; both read the
+    build's stored tables. Returns (name, kind, rows), with the rows SQL finds under each name.
+    """
+    store.save(build.users, "stage_users")
+    store.save(build.episodes, "stage_episodes")
+    counts = []
+    for name, stored in PUBLISHED_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{store.path(stored)}`")
+        counts.append((name, "view"))
+    for name in PUBLISHED_TABLES:
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"the catalog has a table {name} that was not published here")
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=store.path(name), source="parquet")
+        counts.append((name, "table"))
+    return reduce(DataFrame.unionByName, [
+        spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows")
+        for name, kind in counts])
+
+
 def transform_and_test(spark: SparkSession, raw: DataFrame, raw_users: DataFrame, raw_episodes: DataFrame,
                        store: TableStore) -> DataFrame:
     """Build every model from the raw tables as they stand and run the checks.

@@ -471,3 +471,31 @@ WHERE regexp_matches(data, '\S') AND json_valid(data)
 UNION ALL SELECT 'raw_users', CAST(count(*) AS BIGINT) FROM raw_users
 UNION ALL SELECT 'raw_episodes', CAST(count(*) AS BIGINT) FROM raw_episodes
 """
+
+LAUNCH_PLAYERS_SQL = EVENT_CTES + """
+SELECT e.episode_id, e.release_date,
+    count(DISTINCT s.user_id) FILTER (s.event_ts < e.release_date + INTERVAL '7 days') AS players_7_days,
+    count(DISTINCT s.user_id) AS players_30_days
+FROM (SELECT DISTINCT episode_id, release_date FROM raw_episodes WHERE release_date IS NOT NULL) e
+LEFT JOIN staged s ON s.episode_id = e.episode_id AND s.event_type = 'play'
+    AND s.event_ts >= e.release_date AND s.event_ts < e.release_date + INTERVAL '30 days'
+GROUP BY e.episode_id, e.release_date
+"""
+
+AUDIENCE_OVERLAP_SQL = EVENT_CTES + """, audience AS (
+    SELECT DISTINCT podcast_id, user_id FROM staged JOIN raw_episodes USING (episode_id)
+    WHERE event_type = 'play' AND podcast_id IS NOT NULL
+), totals AS (
+    SELECT podcast_id, count(*) AS listeners FROM audience GROUP BY podcast_id
+)
+SELECT a.podcast_id AS podcast_a, b.podcast_id AS podcast_b, count(*) AS shared_listeners,
+    any_value(x.listeners) AS listeners_a, any_value(y.listeners) AS listeners_b
+FROM audience a JOIN audience b ON a.user_id = b.user_id AND a.podcast_id < b.podcast_id
+JOIN totals x ON x.podcast_id = a.podcast_id JOIN totals y ON y.podcast_id = b.podcast_id
+GROUP BY a.podcast_id, b.podcast_id
+"""
+
+PODCAST_UNLOAD_SQL = EVENT_CTES + """
+SELECT p.podcast_id, e.* FROM engagement e
+JOIN (SELECT DISTINCT episode_id, podcast_id FROM raw_episodes WHERE podcast_id IS NOT NULL) p USING (episode_id)
+"""

@@ -10,19 +10,22 @@ without it each run uses a new folder under the session's shared checkpoint fold
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators import activity, engagement, history, quality
+from earshot.operators import activity, audience, engagement, history, quality
 from earshot.operators import dimensions as dims
 from earshot.operators import fact as fact_ops
 from earshot.operators import sessions as sess
 from earshot.operators import staging
+from earshot.operators.payload_profile import payload_field_profile as profile_fields
 from earshot.plans import build, incremental
 from earshot.plans.models import Models
 from earshot.session import scratch_dir
 from earshot.sources import raw as raw_tables
+from earshot.sources.export import export_csv_by
 from earshot.sources.tables import TableStore
 
 # Parameters of the reports below.
@@ -172,6 +175,23 @@ def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.inactive_users(m.dim_users, m.staged)
 
 
+def episode_launch_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct players in the first 7 and 30 days after each episode's release."""
+    m = Models(spark, data_dir)
+    return audience.episode_launch_players(m.staged, m.dim_episodes)
+
+
+def podcast_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners that every two podcasts share."""
+    m = Models(spark, data_dir)
+    return audience.podcast_audience_overlap(m.staged, m.dim_episodes)
+
+
+def sessions_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and listening time by the operating system of the listening device."""
+    return sess.sessions_by_label(staging.staged_with_device(Models(spark, data_dir).classified), "device_os")
+
+
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
     return activity.listener_retention(m.sessions, m.dim_users)
@@ -284,6 +304,11 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_events(staging.staged_from_classified(m.classified, keep_raw=True))
 
 
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that raw payloads carry, to notice new or changed ones."""
+    return profile_fields(Models(spark, data_dir).classified)
+
+
 # ---- dimension history -------------------------------------------------------------------------
 
 def _keep_history(store: TableStore, name: str, extracts: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
@@ -318,6 +343,26 @@ def snapshot_episodes(spark: SparkSession, data_dir: str, tables: str | None = N
                          raw_tables.episode_extracts(spark, data_dir), "episode_id", EPISODE_TRACKED)
 
 
+def update_dimension_history(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Take newly arrived extracts into the stored histories, one at a time, and report what each changed."""
+    store = _store(spark, "history", tables)
+    reports = []
+    for dimension, name, extracts, key, tracked in (
+            ("users", "user_history", raw_tables.user_extracts(spark, data_dir), "user_id", USER_TRACKED),
+            ("episodes", "episode_history", raw_tables.episode_extracts(spark, data_dir), "episode_id", EPISODE_TRACKED)):
+        for (day,) in extracts.select("extract_date").distinct().orderBy("extract_date").collect():
+            extract = extracts.where(F.col("extract_date") == F.lit(day))
+            if store.exists(name):
+                updated = history.apply_extract(store.load(name), extract, key, tracked).checkpoint()
+            else:
+                updated = history.snapshot_dimension(extract, key, tracked).checkpoint()
+            store.save(updated, name)
+            reports.append(history.extract_changes(updated, extract, key, day).select(
+                F.lit(dimension).alias("dimension"), F.lit(day).alias("extract_date"), "*"))
+    schema = "dimension string, extract_date date, new_ids long, changed_ids long, unchanged_ids long, absent_ids long"
+    return reduce(DataFrame.unionByName, reports, spark.createDataFrame([], schema))
+
+
 def events_with_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = Models(spark, data_dir).fact.select("event_id", "user_id", "event_ts")
     return history.dimension_as_of(fact, _user_history(spark, data_dir), "user_id", ("country", "signup_date"))
@@ -398,6 +443,46 @@ def check_results(spark: SparkSession, data_dir: str, tables: str | None = None)
     return build.record_checks(b.checks, store)
 
 
+def check_history(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """The checks after a build over the first load, then after one over all loads, from their stored history."""
+    store = _store(spark, "build", tables)
+    raw = Models(spark, data_dir).raw
+    for loaded in raw.where(F.col("source_file_loaded_at") < F.lit(FIRST_LOAD_BEFORE)), raw:
+        b = build.build_models(spark, loaded, raw_tables.raw_users(spark, data_dir),
+                               raw_tables.raw_episodes(spark, data_dir), store)
+        build.record_checks(b.checks, store)
+    return store.load("check_history").select("run", *quality.RESULT_COLUMNS)
+
+
+def publish_models(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Build every model and publish it under its SQL name; one row per name with its rows."""
+    store = _store(spark, "published", tables)
+    b = build.build_models(spark, Models(spark, data_dir).raw, raw_tables.raw_users(spark, data_dir),
+                           raw_tables.raw_episodes(spark, data_dir), store)
+    return build.publish_models(spark, b, store)
+
+
+def erase_deleted_listeners(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Erase listeners that the latest user extract no longer has, and rebuild every model without them.
+
+    Stores the remaining raw events, users and extracts, and returns the raw events. Lines that
+    aren't JSON are erased too, since nobody can tell whose they are.
+    """
+    store = _store(spark, "erasure", tables)
+    extracts = raw_tables.user_extracts(spark, data_dir)
+    latest = extracts.agg(F.max("extract_date")).first()[0]
+    deleted = (extracts.groupBy("user_id").agg(F.max("extract_date").alias("last_seen"))
+               .where(F.col("last_seen") < F.lit(latest)).select("user_id"))
+    events = Models(spark, data_dir).classified.where(F.col("line_kind") == staging.JSON)
+    kept = events.withColumn("user_id", F.col("f.user_id")).join(deleted, "user_id", "left_anti")
+    raw = store.save(kept.select(*staging.RAW_COLUMNS), "raw_event_files")
+    users = store.save(raw_tables.raw_users(spark, data_dir).join(deleted, "user_id", "left_anti"), "raw_users")
+    extracts = store.save(extracts.join(deleted, "user_id", "left_anti"), "user_extracts")
+    store.save(history.snapshot_dimension(extracts, "user_id", USER_TRACKED), "user_history")
+    build.build_models(spark, raw, users, raw_tables.raw_episodes(spark, data_dir), store)
+    return raw
+
+
 def transform_and_test(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Build every model from the raw tables as they stand, store the marts, run the checks."""
     m = Models(spark, data_dir)
@@ -419,3 +504,11 @@ def export_kpi_csv(spark: SparkSession, data_dir: str, tables: str | None = None
     root = f"{_store(spark, 'exports', tables).root}"
     build.export_kpis(engagement.episode_engagement(m.staged, ordered=False), m.session_metrics, root)
     return build.export_report(spark, root)
+
+
+def unload_podcast_engagement(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Each podcast's episodes of the engagement mart as a CSV export of its own, read back."""
+    m = Models(spark, data_dir)
+    mart = engagement.episode_engagement(m.staged, ordered=False).join(engagement.episode_podcasts(m.dim_episodes), "episode_id")
+    return export_csv_by(mart.select("podcast_id", *engagement.ENGAGEMENT_COLUMNS), "podcast_id",
+                         f"{_store(spark, 'exports', tables).root}/podcast_engagement")

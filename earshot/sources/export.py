@@ -39,3 +39,17 @@ def read_export(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     for c in columns:
         is_header = is_header & F.col(c).eqNullSafe(F.lit(c))
     return header, records.where(~is_header)
+
+
+def export_csv_by(df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write ``df`` as one CSV export for each value of ``column``, and return what reads back.
+
+    Each value has a folder of its own, named by a hash since values may hold any text or differ
+    only in case. All earlier exports under ``path`` are replaced, also those of values now gone.
+    CSV can't tell a missing text from an empty one, so both read back as empty.
+    """
+    options = EXPORT_CSV_OPTIONS | {"header": "true", "quoteAll": "true", "multiLine": "true"}
+    folders = df.withColumn("export", F.sha2(F.col(column), 256))
+    (folders.hint("rebalance", "export").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .options(**options).partitionBy("export").csv(path))
+    return df.sparkSession.read.options(**options).schema(folders.schema).csv(path).select(*df.columns).na.fill("")

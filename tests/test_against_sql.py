@@ -41,6 +41,9 @@ CASES = {
     "user_sessions_deduplicated": sql.DEDUPLICATED_SESSIONS_SQL,
     "append_fact": sql.APPEND_FACT_SQL,
     "check_results": sql.CHECK_RESULTS_SQL,
+    "episode_launch_players": sql.LAUNCH_PLAYERS_SQL,
+    "podcast_audience_overlap": sql.AUDIENCE_OVERLAP_SQL,
+    "unload_podcast_engagement": sql.PODCAST_UNLOAD_SQL,
     "export_kpi_csv": sql.KPI_EXPORT_REPORT_SQL,
 }
 

@@ -35,12 +35,14 @@ def test_each_line_is_parsed_once(spark, data_root):
     assert plan.count("from_json(") == 1
 
 
-def test_sessions_and_metrics_shuffle_events_once(spark, data_root):
+def test_sessions_and_metrics_shuffle_summed_events_once(spark, data_root):
     m = Models(spark, os.path.join(data_root, "sf0.001"))
     plan = _physical(sessions.user_session_metrics(sessions.sessionize(m.staged)))
-    # One exchange moves events (by user and hour), one moves the small fragments
-    # (by user); sessions and metrics reuse that partitioning.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # Events move once, summed per user and moment before they do. Their moments move by user
+    # and hour, the small fragments by user; sessions and metrics reuse that partitioning.
+    assert plan.count("Exchange hashpartitioning") == 3
+    first = plan.rindex("Exchange hashpartitioning")
+    assert "partial_sum" in plan[first:].split("Scan")[0]
 
 
 def test_day_layout_prunes_date_and_type(spark, data_root):
