@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,8 +21,10 @@ SIMILAR = 0.8
 # similarity 0.8 agrees in one with probability 0.999, one of 0.3 with 0.02.
 BANDS, BAND_VALUES = 24, 6
 VALUES = BANDS * BAND_VALUES
-#: Each text of a bucket is compared with so many central ones at first, and with more in the smaller buckets of later rounds.
-CENTERS, LATER_CENTERS = 4, 32
+#: Each text of a bucket is first compared with so many central ones.
+CENTERS = 4
+#: Texts in a part of a bucket, about; two parts are compared at once. Shingles per step of that, which bounds its memory.
+PART, COLUMNS = 250, 4096
 #: Texts per call to the numeric code, which bounds its memory.
 TEXTS = 1000
 
@@ -122,33 +124,92 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a binary, b binary")
 
 
-def _compare_with_centers(met: DataFrame, texts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """Links of the texts in each bucket (bucket, node) with its central ones; what is left of the buckets.
+def _compare_with_centers(met: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links of the texts in each bucket (bucket, node) with its central ones; the buckets without these.
 
-    Centers are the texts that share most buckets with others. Left are the texts that are like
-    none of their bucket's centers, where there are several.
+    Centers are the texts that share most buckets with others. They are compared with all
+    texts of their bucket, so only pairs among the others are still open.
     """
     company = met.join(met.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("company"))
-    slot = F.pmod(F.xxhash64("node"), F.lit(most))
+    slot = F.pmod(F.xxhash64("node"), F.lit(CENTERS))
     centers = (met.join(company, "node").groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("company", "node")).alias("center"))
                .select("bucket", F.col("center.node").alias("center")))
-    beside = stored(met.join(centers, "bucket").select("bucket", F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"), "node"), "beside")
-    found = stored(_similar_pairs(beside.where("a != b").select("a", "b").distinct(), texts), "similar")
-    same = found.withColumn("like", F.lit(True))
-    left = (beside.join(same, ["a", "b"], "left").groupBy("bucket", "node")
-            .agg(F.max(F.coalesce("like", F.col("a") == F.col("b"))).alias("settled")).where("not settled").drop("settled"))
-    return found, stored(_in_company(left), "left")
+    centers = stored(centers, "centers")
+    pairs = met.join(centers, "bucket").where("node != center").select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"))
+    others = met.join(centers.withColumnRenamed("center", "node"), ["bucket", "node"], "left_anti")
+    return stored(_similar_pairs(pairs.distinct(), texts), "similar"), others
 
 
-def _in_company(met: DataFrame) -> DataFrame:
-    """Without the buckets that hold a single text."""
-    return met.join(met.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket", "left_semi")
+def _unconnected(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """The buckets whose texts are not all connected yet: bucket, node, root."""
+    rooted = met.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    several = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return stored(rooted.join(several, "bucket", "left_semi"), "unconnected")
 
 
-def _shared_twice(met: DataFrame) -> DataFrame:
-    """Buckets of the texts that share two of the given buckets."""
-    other = met.select("node", F.col("bucket").alias("other"))
-    return stored(_in_company(met.join(other, "node").where("bucket < other").select(F.xxhash64("bucket", "other").alias("bucket"), "node")), "twice")
+def _blocks(met: DataFrame) -> DataFrame:
+    """Blocks of bounded size in which all unconnected texts of a bucket meet: bucket, one, other, node.
+
+    Each bucket is cut into parts, and every two parts make a block. Texts connected with many
+    others of the bucket have parts of their own, which need not meet each other.
+    """
+    many = met.groupBy("bucket", "root").count().where(F.col("count") >= PART).select("bucket", "root", F.col("root").alias("family"))
+    grouped = met.join(many, ["bucket", "root"], "left").select("bucket", "node", F.coalesce("family", F.lit(b"")).alias("family"))
+    parts = grouped.groupBy("bucket", "family").agg(F.ceil(F.count("*") / PART).alias("parts"))
+    placed = stored(grouped.join(parts, ["bucket", "family"]).select(
+        "bucket", "node", F.struct("family", F.pmod(F.xxhash64("node"), "parts").alias("number")).alias("part")), "parts")
+    side = lambda name: placed.select("bucket", F.col("part").alias(name)).distinct()
+    apart = (F.col("one.family") != F.col("other.family")) | (F.length("one.family") == 0)
+    blocks = side("one").join(side("other"), "bucket").where((F.col("one") <= F.col("other")) & apart)
+    return (blocks.withColumn("part", F.explode(F.array_distinct(F.array("one", "other")))).join(placed, ["bucket", "part"])
+            .select(F.xxhash64("bucket", "one", "other").alias("block"), "node"))
+
+
+def similar_texts(texts: pd.Series) -> np.ndarray:
+    """Whether each two of the texts are similar enough, by the same measure as ``similarity``."""
+    owner, key, count = shingle_counts(texts)
+    # The n-th occurrence of a shingle is an item of its own, so common items count repeats.
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    owner, item = np.repeat(owner, count), mix(np.repeat(key, count) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    total = np.bincount(owner, minlength=len(texts))
+    _, column, holders = np.unique(item, return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    owner, column = owner[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(texts), len(texts)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        first, last = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(texts), min(COLUMNS, int(column[-1]) + 1 - start)), dtype=np.float32)
+        held[owner[first:last], column[first:last] - start] = 1
+        common += held @ held.T
+    np.fill_diagonal(common, total)
+    return common / (total[:, None] + total - common.astype(np.float64)) >= SIMILAR
+
+
+def connecting_links(close: np.ndarray) -> list[tuple[int, int]]:
+    """Few of the links in a symmetric matrix that connect the same rows as all of them."""
+    links, new = [], np.ones(len(close), dtype=bool)
+    for start in range(len(close)):
+        wave = [start] if new[start] else []
+        new[start] = False
+        while wave:
+            at = wave.pop()
+            reached = np.flatnonzero(close[at] & new).tolist()
+            new[reached] = False
+            links += [(at, to) for to in reached]
+            wave += reached
+    return links
+
+
+def _links_in_blocks(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the similar texts of each block."""
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        links = np.array(connecting_links(similar_texts(pdf["text"])), dtype=np.int64).reshape(-1, 2)
+        node = pdf["node"].to_numpy()
+        return pd.DataFrame({"a": node[links[:, 0]], "b": node[links[:, 1]]})
+
+    return blocks.join(texts, "node").groupBy("block").applyInPandas(compare, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -159,11 +220,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     smallest doc_id in the class; ``class_text`` names the class even if no document of it has an id.
 
     Equal texts are one node throughout. Texts that share a band of their signatures meet in a
-    bucket, where all are compared with its few most connected texts. Those like none of
-    them meet again in buckets of two shared bands, which are far smaller, and there with
-    one set of central texts after the other until none is left. So the work doesn't grow
-    with the square of a large bucket. A similarity of 0.8 goes unseen with a probability of
-    0.001, and of 0.006 between texts that are unlike all central ones.
+    bucket, where all are compared with its few most connected texts. That connects most
+    buckets. In the others, all texts that aren't connected yet are compared with each other, in
+    blocks of bounded size. So every two texts of a bucket are compared or connected otherwise.
+    A similarity of 0.8 goes unseen with a probability of 0.001.
 
     Null and empty texts are equal to each other. Documents without a doc_id get a class only
     through others' ids, else null. Repeated rows stay, in the same class.
@@ -182,12 +242,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = (docs.select(node.alias("node"), text.alias("text")).join(met.select("node").distinct(), "node", "left_semi"))
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "texts")
 
-    found, left = _compare_with_centers(met, texts, CENTERS)
-    links, met = [found], _shared_twice(left)
-    while not met.isEmpty():
-        found, met = _compare_with_centers(met, texts, LATER_CENTERS)
-        links.append(found)
-    roots = components(reduce(DataFrame.unionByName, links))
+    found, others = _compare_with_centers(met, texts)
+    roots = components(found)
+    unconnected = _unconnected(others, roots)
+    if not unconnected.isEmpty():
+        more = stored(_links_in_blocks(_blocks(unconnected), texts), "links-in-blocks")
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     named = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return named.join(classes, "root").select("doc_id", "class_id", F.hex("root").alias("class_text"), "text_key")

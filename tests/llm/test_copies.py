@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from earshot.llm import near_duplicates as module
 from earshot.llm.components import components
-from earshot.llm.near_duplicates import near_duplicates, shingle_counts, signatures, similarity
+from earshot.llm.near_duplicates import near_duplicates, shingle_counts, signatures, similar_texts, similarity
 
 
 def test_components(spark):
@@ -47,3 +49,36 @@ def test_classes(spark):
     assert [classes[i] for i in range(n + 1, n + 8)] == [n + 1, n + 2, n + 2, n + 4, n + 4, n + 6, n + 6]
     assert sorted(str(r.class_id) for r in got.where("doc_id is null").collect()) == ["10", "None"]
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def variants(count: int) -> list[str]:
+    """Versions of one text with 2 to 9 words changed; many are not near copies of each other."""
+    rng = random.Random(9)
+    base, texts = [f"w{rng.randint(0, 5000)}" for _ in range(300)], []
+    for n in range(count):
+        words = list(base)
+        for at in rng.sample(range(300), rng.randint(2, 9)):
+            words[at] = f"new{n}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_texts_are_compared_like_pairs():
+    texts = [*variants(20), "a b c d e " * 30, "a b c d e " * 33, "a b c d e " * 50, "one two", "one two", "a"]
+    expected = [[similarity(x, y) >= 0.8 for y in texts] for x in texts]
+    assert np.array_equal(similar_texts(pd.Series(texts)), expected)
+
+
+@pytest.mark.parametrize("part", [250, 40])
+def test_families_whose_members_are_not_all_alike(spark, monkeypatch, part):
+    monkeypatch.setattr(module, "PART", part, raising=False)
+    texts = variants(300)
+    close = similar_texts(pd.Series(texts))
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and close[a, b]:
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    assert 1 < len(set(root)) < len(texts)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(root))
