@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.tables import text_key
+from earshot.llm.tables import stored, text_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Weights of the sources in the order of their names, repeating.
@@ -37,6 +38,31 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
             .select("source_key", "source_size", F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
+def _fill_gaps(placed: DataFrame) -> DataFrame:
+    """The documents that fill what the first one passed over leaves open: source_key, before, size.
+
+    Room only shrinks, so of each size the first few documents are taken, as many as fit. Only the
+    key ranges that hold these are looked through, which are few however large the source is.
+    """
+    gaps = placed.where("not fits").groupBy("source_key").agg(F.max(F.col("room") - F.col("before")).alias("gap"))
+    later = placed.where("not fits and size > 0").join(F.broadcast(gaps), "source_key").where(F.col("size") <= 2 * F.col("gap"))
+    earlier = Window.partitionBy("source_key", "size").orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
+    first = (later.groupBy("source_key", "size", "key_range").agg(F.count("*").alias("count"), F.first("gap").alias("gap"))
+             .withColumn("earlier", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+             .where(F.col("earlier") <= F.col("gap") / F.col("size") + 0.5).select("source_key", "size", "key_range"))
+
+    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, taken = pdf.sort_values("before"), []
+        gap = pdf["gap"].iloc[0]
+        for size in pdf["size"]:
+            taken.append(size <= 2 * gap)
+            gap -= size * taken[-1]
+        return pdf.loc[taken, ["source_key", "before", "size"]]
+
+    return (later.join(first, ["source_key", "size", "key_range"], "left_semi").select("source_key", "before", "size", "gap")
+            .groupBy("source_key").applyInPandas(fill, "source_key string, before long, size long"))
+
+
 def mix_sources(docs: DataFrame, quality: DataFrame, seed: int = 17) -> DataFrame:
     """How many words a mix takes from each document: doc_id, text_key, size, source_size, target, taken, copies.
 
@@ -44,7 +70,8 @@ def mix_sources(docs: DataFrame, quality: DataFrame, seed: int = 17) -> DataFram
     some documents (others weigh 1). A source whose target exceeds its size is first taken
     whole, as often as it fits. The rest is filled with documents in the order of
     exponential keys divided by the weight, so better documents are likelier to come first.
-    A document is taken whole; the last one only if at least half of it fits.
+    A document is taken whole, and only if at least half of it fits. One that is too long is passed
+    over, and those after it fill the room; documents without words fill none and are then left out.
 
     A null text has no words and is never short of a copy: size and taken are 0. A null
     source is a source of its own, last in order. Keys depend on doc_id, text and ``seed``
@@ -70,8 +97,14 @@ def mix_sources(docs: DataFrame, quality: DataFrame, seed: int = 17) -> DataFram
                 .rowsBetween(Window.unboundedPreceding, -1))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     before = F.col("before_range") + F.coalesce(F.sum("size").over(in_range), F.lit(0))
-    fits = before + F.col("size") / 2 <= F.col("target") - F.col("epochs") * F.col("source_size")
-    return (keyed.join(ranges, ["source_key", "key_range"])
-            .withColumn("epochs", epochs).withColumn("copies", F.col("epochs") + F.when(fits & (F.col("epochs") < MAX_EPOCHS), 1).otherwise(0))
+    placed = (keyed.join(ranges, ["source_key", "key_range"]).withColumn("before", before).withColumn("epochs", epochs)
+              .withColumn("room", F.col("target") - F.col("epochs") * F.col("source_size"))
+              .withColumn("fits", F.col("before") + F.col("size") / 2 <= F.col("room")))
+    placed = stored(placed.drop("key", "before_range"), "placed")
+    filled = stored(_fill_gaps(placed), "filled").withColumn("fills", F.lit(True))
+    once_more = (F.col("fits") | F.col("fills").isNotNull()) & (F.col("epochs") < MAX_EPOCHS)
+    # Documents with words all begin at different places of their source.
+    return (placed.join(filled, ["source_key", "before", "size"], "left")
+            .withColumn("copies", F.col("epochs") + F.when(once_more, 1).otherwise(0))
             .select("doc_id", "text_key", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                     F.col("copies").cast("int").alias("copies")))

@@ -82,6 +82,16 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0), quality).collect() == []
 
 
+def test_short_documents_fill_the_room_that_a_long_one_leaves(spark):
+    # "a" gives its 1000 words once and has room for 428 more; the long document needs 450.
+    rows = [(0, "w " * 900, "a"), *((n, "w " * 10, "a") for n in range(1, 11)), *((n, "w " * 10, "b") for n in range(11, 111))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    quality = spark.createDataFrame([(0, 1000.0)], "doc_id long, weight double")
+    copies = {r.doc_id: r.copies for r in mix_sources(docs, quality).collect()}
+    assert [copies[n] for n in range(11)] == [1] + [2] * 10
+    assert sum(copies[n] for n in range(11, 111)) == 57
+
+
 def test_shards_are_contiguous_and_even(spark):
     rng = random.Random(7)
     rows = [(rng.randint(0, 50) or None, rng.randint(0, 100), "x") for _ in range(3000)]
