@@ -10,12 +10,15 @@ from earshot.llm.cover_tree import top_inner_products
 from earshot.llm.mixing import mix_sources
 from earshot.llm.near_duplicates import near_duplicates
 from earshot.llm.packing import pack_documents
+from earshot.llm.phrase_index import contaminated_words
 from earshot.llm.projections import nearest_by_cosine
 from earshot.llm.repeated_bytes import remove_repeated_bytes
 from earshot.llm.repeated_words import remove_repeated_words
 from earshot.llm.sharding import shard_by_size
+from earshot.llm.spelling import count_words, drop_letters, group_variants
 from earshot.llm.tables import documents
 from earshot.llm.toxicity import ToxicityModel, fit_toxicity
+from earshot.llm.vector_codes import compress_vectors
 from earshot.sources.raw import read_table
 
 #: What a document takes in a shard besides its text.
@@ -23,6 +26,8 @@ ROW_BYTES = 16
 SHARDS = 40
 # Labelled documents of good quality are four times as likely to come early as poor ones.
 QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}
+# One word in so many loses a letter, so that every vocabulary has known misspellings.
+MISSPELT_ONE_IN = 97
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +117,27 @@ def drop_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word windows that an earlier one has too?"""
     return (remove_repeated_words(documents(spark, data_dir))
             .select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark text, and how many of their words does that cover?"""
+    hits = contaminated_words(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding in eight bytes, with the error that this makes, also summed over its label."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0"))
+    entries = ",".join(map(str, codebooks.ravel().tolist())).encode()
+    return (coded.join(errors, coded["label"].eqNullSafe(errors["label"]))
+            .select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+                    F.sha2(F.lit(entries), 256).alias("codebooks_sha256")))
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which more common spelling does each word of five letters or more stand for?"""
+    words = count_words(documents(spark, data_dir), drop_letters(MISSPELT_ONE_IN))
+    return group_variants(words.where((F.length("word") >= 5) & (F.col("n") >= 3)))
