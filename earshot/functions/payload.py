@@ -37,6 +37,9 @@ TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 # A duration is an optional minus sign and decimal digits (and must fit 32 bits).
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
+WHITE_SPACE = " \t\r\n"
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 PAYLOAD_FIELDS = ("user_id", "episode_id", "timestamp", "event_type", "duration")
 
 PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])
@@ -123,6 +126,24 @@ def device_os(data: Column | str) -> Column:
     return F.when(is_object, F.from_json(device, "os string")["os"])
 
 
+def seek_target(data: Column | str) -> Column:
+    """The field ``seek_to`` in seconds, read like the event fields; NULL unless it is a 32-bit integer in digits."""
+    target = F.from_json(_col(data), "seek_to string")["seek_to"]
+    return F.when(target.rlike(r"^[0-9]+\z"), target.try_cast("int"))
+
+
+def respelt_event_type(event_type: Column) -> Column:
+    """Without outer white space and in lower case (A to Z only)."""
+    return F.translate(F.btrim(event_type, F.lit(WHITE_SPACE)), UPPER, UPPER.lower())
+
+
+def respelt_timestamp(ts: Column) -> Column:
+    """Without outer white space, in upper case (A to Z only) and with T between date and time, unless it can be read as it is."""
+    upper = F.translate(F.btrim(ts, F.lit(WHITE_SPACE)), UPPER.lower(), UPPER)
+    joined = F.when(F.substring(upper, 11, 1) == " ", F.overlay(upper, F.lit("T"), F.lit(11))).otherwise(upper)
+    return F.when(has_timestamp_shape(ts) & parse_event_ts(ts).isNotNull(), ts).otherwise(joined)
+
+
 def strip_trailing_cr(data: Column | str) -> Column:
     """The line without one trailing carriage return (CR LF files)."""
     return F.regexp_replace(_col(data), r"\r\z", "")

@@ -21,13 +21,27 @@ from earshot.functions.rates import completion_rate
 ENGAGEMENT_COLUMNS = ("episode_id", "unique_plays", "unique_completions", "completion_rate")
 
 
-def player_pairs(staged: DataFrame) -> DataFrame:
-    """(episode_id, user_id, completed) for every pair with a play event."""
+def pair_flags(staged: DataFrame) -> DataFrame:
+    """(episode_id, user_id, played, completed) for every pair with a play or complete event."""
     et = F.col("event_type")
-    flags = staged.where(et.isin("play", "complete")).groupBy("episode_id", "user_id").agg(
+    return staged.where(et.isin("play", "complete")).groupBy("episode_id", "user_id").agg(
         F.max(F.when(et == "play", 1).otherwise(0)).alias("played"),
         F.max(F.when(et == "complete", 1).otherwise(0)).alias("completed"))
-    return flags.where(F.col("played") == 1).select("episode_id", "user_id", "completed")
+
+
+def merge_flags(flags: DataFrame) -> DataFrame:
+    """One row per pair again, from flags of several sets of events."""
+    return flags.groupBy("episode_id", "user_id").agg(F.max("played").alias("played"), F.max("completed").alias("completed"))
+
+
+def player_pairs(staged: DataFrame) -> DataFrame:
+    """(episode_id, user_id, completed) for every pair with a play event."""
+    return pair_flags(staged).where(F.col("played") == 1).select("episode_id", "user_id", "completed")
+
+
+def engagement_of_pairs(flags: DataFrame) -> DataFrame:
+    """``episode_engagement``, unordered, from the flags of all pairs."""
+    return _with_rate(_count_pairs(flags.where(F.col("played") == 1), "episode_id")).select(*ENGAGEMENT_COLUMNS)
 
 
 def _with_rate(counts: DataFrame) -> DataFrame:
@@ -46,6 +60,13 @@ def episode_engagement(staged: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy(F.desc("completion_rate"), F.asc("episode_id")) if ordered else out
 
 
+def seek_hotspots(seeks: DataFrame) -> DataFrame:
+    """Distinct listeners who jump to each minute of an episode: episode_id, minute, listeners."""
+    aimed = seeks.where((F.col("event_type") == "seek") & F.col("seek_to").isNotNull())
+    return (aimed.groupBy("episode_id", F.floor(F.col("seek_to") / 60).cast("int").alias("minute"))
+            .agg(F.count_distinct("user_id").alias("listeners")))
+
+
 def top_episodes(engagement: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` episodes by completion_rate, ties broken by episode_id."""
     return engagement.orderBy(F.desc("completion_rate"), F.asc("episode_id")).limit(n)

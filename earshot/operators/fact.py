@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.keys import PART_SEPARATOR
+
 FACT_COLUMNS = ("event_id", "event_ts", "user_id", "episode_id", "event_type", "duration")
 
 # Column labels of the stored fact table.
@@ -23,15 +25,18 @@ FACT_DISPLAY_NAMES = {
 def fact_events(staged: DataFrame) -> DataFrame:
     """One row per event_id; the surviving duration is the largest non-null one.
 
-    Rows sharing a key agree on user, episode, timestamp and type (all are
-    hashed into it), so grouping by all five keeps one group per key while
-    the only aggregate is ``max(duration)``: a fixed-width buffer, so Spark
-    runs a hash aggregate (no sort) and combines copies map-side, and a key
-    repeated millions of times (a retrying client) never reaches one task as
-    millions of rows. The unique check on 'Event ID' guards the premise.
+    Rows sharing a key agree on timestamp, type and the text ``user-episode`` (all are
+    hashed into it), so grouping by these keeps one group per key. Ids that
+    contain '-' can split that text in several places; the shortest user id wins.
+    Both aggregates are numbers, so Spark runs a hash aggregate (no sort) and
+    combines copies map-side: a key repeated millions of times (a retrying
+    client) never reaches one task as millions of rows.
     """
-    return staged.groupBy("event_id", "event_ts", "user_id", "episode_id", "event_type").agg(
-        F.max("duration").alias("duration")).select(*FACT_COLUMNS)
+    both = F.concat_ws(PART_SEPARATOR, "user_id", "episode_id").alias("both")
+    kept = staged.groupBy("event_id", "event_ts", "event_type", both).agg(
+        F.max("duration").alias("duration"), F.min(F.length("user_id")).alias("cut"))
+    return kept.withColumns({"user_id": F.substring("both", F.lit(1), F.col("cut")),
+                             "episode_id": F.substring("both", F.col("cut") + 2, F.length("both"))}).select(*FACT_COLUMNS)
 
 
 def to_display_names(fact: DataFrame) -> DataFrame:

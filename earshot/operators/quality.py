@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.payload import EVENT_TYPES, ISSUE_TYPES
@@ -206,6 +206,28 @@ def file_load_report(classified: DataFrame) -> DataFrame:
         F.count_if((kind == JSON) & issue.isNotNull()).alias("quarantined"))
 
 
+def load_volume_anomalies(classified: DataFrame, days: int = 14, deviations: float = 3) -> DataFrame:
+    """Per load date, without gaps, and metric ('lines', 'quarantined'): its value, and mean and
+    sample deviation of the ``days`` dates before (NULL until there are so many).
+
+    A date is an anomaly if its value is more than ``deviations`` deviations from the mean.
+    """
+    date = F.col("source_file_loaded_at").cast("date").alias("load_date")
+    counts = classified.groupBy(date).agg(
+        F.count("*").alias("lines"), F.count_if((F.col("line_kind") == JSON) & F.col("issue_type").isNotNull()).alias("quarantined"))
+    dates = counts.agg(F.min("load_date").alias("first"), F.max("load_date").alias("last")).where("first is not null")
+    filled = dates.select(F.explode(F.sequence("first", "last")).alias("load_date")).join(counts, "load_date", "left")
+    values = filled.select("load_date", F.inline(F.array(*(
+        F.struct(F.lit(metric).alias("metric"), F.coalesce(metric, F.lit(0)).cast("long").alias("value")) for metric in ("lines", "quarantined")))))
+    # One row per date: a window over all of them stays small.
+    before = Window.partitionBy("metric").orderBy("load_date").rowsBetween(-days, -1)
+    total, squares = F.sum("value").over(before), F.sum(F.col("value").cast("decimal(19,0)") * F.col("value")).over(before)
+    known = F.count("*").over(before) == days
+    spread = F.sqrt((days * squares - total.cast("decimal(19,0)") * total).cast("double") / (days * (days - 1)))
+    judged = values.select("metric", "load_date", "value", F.when(known, total / days).alias("expected"), F.when(known, spread).alias("deviation"))
+    return judged.withColumn("anomaly", F.coalesce(F.abs(F.col("value") - F.col("expected")) > deviations * F.col("deviation"), F.lit(False)))
+
+
 def late_events(staged_with_files: DataFrame, threshold_seconds: int = 86_400) -> DataFrame:
     """Staged rows loaded more than ``threshold_seconds`` after their event time.
 

@@ -115,6 +115,24 @@ def revise_sessions(stored: DataFrame, events: DataFrame, first_new: DataFrame,
     return prefix.unionByName(with_session_key(tail))
 
 
+def extend_sessions(stored: DataFrame, new: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of all events, from the sessions of earlier events and those of new ones alone.
+
+    More events can lengthen sessions, join them or add some, but never split one. So the
+    events behind ``stored`` needn't be read again, however old a new event is: sessions that
+    lie within ``gap`` of each other become one, and each user's are numbered anew.
+    """
+    spans = stored.select(*SESSION_COLUMNS[1:]).unionByName(new.select(*SESSION_COLUMNS[1:]))
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached.isNull() | (F.col("session_start") - reached > F.expr(f"INTERVAL {gap}")), 1).otherwise(0)
+    numbered = spans.withColumn("opens", opens).withColumn(
+        "session_number", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return with_session_key(numbered.groupBy("user_id", "session_number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("session_duration").alias("session_duration")))
+
+
 def user_session_metrics(sessions: DataFrame) -> DataFrame:
     """Per user: mean session_duration, session count, date of the first
     session_start and of the last session_end. Users without sessions are absent."""

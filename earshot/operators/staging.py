@@ -24,6 +24,9 @@ from earshot.functions.payload import (
     is_single_json_value,
     is_valid_duration,
     parse_event_ts,
+    respelt_event_type,
+    respelt_timestamp,
+    seek_target,
     strip_trailing_cr,
 )
 
@@ -121,6 +124,26 @@ def staged_with_device(classified: DataFrame) -> DataFrame:
     return valid.select(*_typed_event_columns(), device_os("data").alias("device_os"))
 
 
+def staged_with_seek_target(classified: DataFrame) -> DataFrame:
+    """Valid events with the position they jump to (``seek_target``)."""
+    valid = classified.where((F.col("line_kind") == JSON) & F.col("issue_type").isNull())
+    return valid.select(*_typed_event_columns(), seek_target("data").alias("seek_to"))
+
+
+def repair_quarantined(quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events that are only misspelt, and the quarantined rows that stay.
+
+    Letter case and outer white space of event type and timestamp are mended, and the separator
+    of date and time. Rows that are valid then come back typed and keyed as if sent
+    correctly, with the reason for which they were quarantined.
+    """
+    fields = F.struct("user_id", "episode_id", respelt_timestamp(F.col("timestamp")).alias("timestamp"),
+                      respelt_event_type(F.col("event_type")).alias("event_type"), "duration")
+    judged = _evaluated_once(_evaluated_once(quarantine, fields.alias("f")), issue_type(F.col("f")).alias("left"))
+    return (judged.where(F.col("left").isNull()).select(*_typed_event_columns(), "issue_type"),
+            judged.where(F.col("left").isNotNull()).select(*quarantine.columns))
+
+
 def quarantine_from_classified(classified: DataFrame) -> DataFrame:
     """Invalid JSON rows with their fields as text and the first broken rule."""
     f = F.col("f")

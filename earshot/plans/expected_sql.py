@@ -499,3 +499,59 @@ PODCAST_UNLOAD_SQL = EVENT_CTES + """
 SELECT p.podcast_id, e.* FROM engagement e
 JOIN (SELECT DISTINCT episode_id, podcast_id FROM raw_episodes WHERE podcast_id IS NOT NULL) p USING (episode_id)
 """
+
+LOAD_VOLUME_SQL = EVENT_CTES + r"""
+, loaded AS (
+    SELECT 'lines' AS metric, CAST(source_file_loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date FROM raw_event_files
+    UNION ALL
+    SELECT 'quarantined', CAST(source_file_loaded_at AT TIME ZONE 'UTC' AS DATE) FROM classified WHERE issue_type IS NOT NULL
+),
+days AS (
+    SELECT metric, CAST(unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY)) AS DATE) AS load_date
+    FROM (SELECT load_date FROM loaded), (VALUES ('lines'), ('quarantined')) m(metric) GROUP BY metric
+),
+daily AS (
+    SELECT d.metric, d.load_date, count(l.load_date) AS value
+    FROM days d LEFT JOIN loaded l ON l.metric = d.metric AND l.load_date = d.load_date GROUP BY d.metric, d.load_date
+),
+judged AS (
+    SELECT d.metric, d.load_date, d.value, CASE WHEN count(e.value) = 14 THEN avg(e.value) END AS expected,
+        CASE WHEN count(e.value) = 14 THEN stddev_samp(e.value) END AS deviation
+    FROM daily d LEFT JOIN daily e ON e.metric = d.metric AND e.load_date BETWEEN d.load_date - 14 AND d.load_date - 1
+    GROUP BY d.metric, d.load_date, d.value
+)
+SELECT *, coalesce(abs(value - expected) > 3 * deviation, false) AS anomaly FROM judged
+"""
+
+SEEK_HOTSPOTS_SQL = EVENT_CTES + r"""
+, targets AS (
+    SELECT l.rid, max_by(struct_pack(t := CASE WHEN j.type = 'VARCHAR' THEN json_extract_string(j.value, '$')
+                                               ELSE CAST(j.value AS VARCHAR) END), j.id).t AS seek_to
+    FROM json_lines l, json_each(l.data) j WHERE json_type(l.data) = 'OBJECT' AND j.key = 'seek_to' GROUP BY l.rid
+)
+SELECT c.episode_id, CAST(CAST(t.seek_to AS INTEGER) // 60 AS INTEGER) AS "minute", count(DISTINCT c.user_id) AS listeners
+FROM classified c JOIN targets t ON c.rid = t.rid
+WHERE c.issue_type IS NULL AND c.event_type = 'seek' AND regexp_full_match(t.seek_to, '[0-9]+') AND try_cast(t.seek_to AS INTEGER) IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Every row of four models, as text, over the loads that a condition selects.
+_MODEL_ROWS = EVENT_CTES.replace("    FROM raw_event_files\n", "    FROM raw_event_files WHERE {loads}\n").replace("{4}", "{{4}}").replace(
+    "{2}", "{{2}}") + r"""
+, metrics AS (
+    SELECT user_id, avg(session_duration) AS mean, count(*) AS n, CAST(min(session_start) AS DATE) AS f, CAST(max(session_end) AS DATE) AS l
+    FROM sessions GROUP BY user_id
+)
+SELECT 'fact_events' AS model, event_id AS row_key, CAST(fact AS VARCHAR) AS content FROM fact
+UNION ALL SELECT 'user_sessions', session_id, CAST(sessions AS VARCHAR) FROM sessions
+UNION ALL SELECT 'episode_engagement', episode_id, CAST(engagement AS VARCHAR) FROM engagement
+UNION ALL SELECT 'user_session_metrics', user_id, CAST(metrics AS VARCHAR) FROM metrics
+"""
+
+CHANGED_MODEL_ROWS_SQL = f"""
+SELECT coalesce(a.model, b.model) AS model, coalesce(a.row_key, b.row_key) AS row_key,
+    CASE WHEN b.row_key IS NULL THEN 'added' WHEN a.row_key IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM ({_MODEL_ROWS.format(loads="true")}) a
+FULL JOIN ({_MODEL_ROWS.format(loads="source_file_loaded_at < TIMESTAMPTZ '2024-04-01 00:00:00+00'")}) b ON a.model = b.model AND a.row_key = b.row_key
+WHERE a.content IS DISTINCT FROM b.content
+"""

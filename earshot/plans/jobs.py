@@ -21,12 +21,13 @@ from earshot.operators import fact as fact_ops
 from earshot.operators import sessions as sess
 from earshot.operators import staging
 from earshot.operators.payload_profile import payload_field_profile as profile_fields
-from earshot.plans import build, incremental
+from earshot.plans import build, incremental, maintained, published
 from earshot.plans.models import Models
 from earshot.session import scratch_dir
 from earshot.sources import raw as raw_tables
 from earshot.sources.export import export_csv_by
 from earshot.sources.tables import TableStore
+from earshot.sources.versions import VersionedTables
 
 # Parameters of the reports below.
 FRESHNESS_AS_OF = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -309,6 +310,16 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(Models(spark, data_dir).classified)
 
 
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which far more or fewer lines, or quarantined events, arrived than in the two weeks before."""
+    return quality.load_volume_anomalies(Models(spark, data_dir).classified)
+
+
+def episode_seek_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which minutes of each episode do listeners jump to?"""
+    return engagement.seek_hotspots(staging.staged_with_seek_target(Models(spark, data_dir).classified))
+
+
 # ---- dimension history -------------------------------------------------------------------------
 
 def _keep_history(store: TableStore, name: str, extracts: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
@@ -432,6 +443,47 @@ def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_engagement(store, incremental.store_events(store, later, 2))
 
 
+# Rows loaded from here on are the late load of ``refresh_after_load``.
+LATE_LOAD_FROM = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def _versioned(spark: SparkSession, purpose: str, tables: str | None) -> VersionedTables:
+    return VersionedTables(spark, tables or scratch_dir(spark, purpose))
+
+
+def refresh_after_load(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Bring all models up to date with the latest load, check them, and list the model rows that changed.
+
+    Kept tables take in only what was loaded since. New ones are first built over the loads before April.
+    """
+    raw, kept = Models(spark, data_dir).raw, _versioned(spark, "maintained", tables)
+    if not kept.latest().number:
+        maintained.refresh_models(kept, raw.where(F.col("source_file_loaded_at") < F.lit(LATE_LOAD_FROM)))
+    changes = maintained.refresh_models(kept, raw)
+    maintained.check_models(kept, raw_tables.raw_users(spark, data_dir), raw_tables.raw_episodes(spark, data_dir))
+    return changes
+
+
+def repair_quarantined_events(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Events that were only misspelt, taken from quarantine into the stored models."""
+    kept = _versioned(spark, "maintained", tables)
+    maintained.refresh_models(kept, Models(spark, data_dir).raw)
+    return maintained.repair_quarantine(kept)
+
+
+def roll_back_build(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Publish a build over the first load and one over all loads, then go back to the first; rows under each name before and after."""
+    root, raw = tables or scratch_dir(spark, "builds"), Models(spark, data_dir).raw
+    stores = []
+    for loaded in raw.where(F.col("source_file_loaded_at") < F.lit(FIRST_LOAD_BEFORE)), raw:
+        stores.append(published.BuildStore(spark, root))
+        build.build_models(spark, loaded, raw_tables.raw_users(spark, data_dir), raw_tables.raw_episodes(spark, data_dir), stores[-1])
+        published.make_current(spark, root, stores[-1].build)
+    before = published.count_published(spark, "rows_before")
+    published.make_current(spark, root, stores[0].build)
+    return before.join(published.count_published(spark, "rows_after"), "name")
+
+
 # ---- whole builds ------------------------------------------------------------------------------
 
 def check_results(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ import posixpath
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.payload import strip_trailing_cr
@@ -29,6 +29,10 @@ from earshot.operators.staging import (
     landed_from_classified,
 )
 from earshot.sources.tables import TableStore
+from earshot.sources.versions import VersionedTables, merge_small_parts
+
+#: Files that become visible together, with their entries in the log.
+FILES_PER_STEP = 10_000
 
 
 def _plain_path(path: str) -> str:
@@ -100,3 +104,49 @@ def land_event_files(spark: SparkSession, loads: Sequence[str], store: TableStor
     return (spark.createDataFrame(given, "source_file_name string, source_file_loaded_at timestamp")
             .join(counts, "source_file_loaded_at", "left")
             .select("source_file_name", "source_file_loaded_at", F.coalesce("landed", F.lit(0)).cast("long").alias("rows")))
+
+
+def land_logged(tables: VersionedTables, files: Sequence[str], load: str, loaded_at: dt.datetime | None = None,
+                files_per_step: int = FILES_PER_STEP) -> None:
+    """Land the lines of each file once for each ``load``, however often the call is repeated.
+
+    Files land in steps. A step adds their lines to ``raw_event_files`` and ``dead_letters`` and the
+    files to the log ``file_loads``, all at once. If a load breaks off, repeat it under the same name: it
+    goes on after the last whole step. Landing the same files under another name adds their
+    lines again. ``files`` are in load order, each path once.
+    """
+    spark = tables.spark
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+    version = tables.latest()
+    # At most as many rows as the load has files, whose names are here anyway.
+    done = {row[0] for row in tables.read("file_loads", version).where(F.col("load") == load).select("path").collect()} \
+        if "file_loads" in version.schemas else set()
+    left = [(n, path) for n, path in enumerate(dict.fromkeys(files)) if _plain_path(path) not in done]
+    for start in range(0, len(left), files_per_step):
+        step = left[start:start + files_per_step]
+        paths, first = [path for _, path in step], loaded_at + dt.timedelta(microseconds=step[0][0])
+        lines = stamp_loads(spark, read_event_lines(spark, paths), paths, first).select(*RAW_COLUMNS)
+        labelled = classify_lines(lines).select(*RAW_COLUMNS, "line_kind").persist()
+        change = tables.change()
+        change.append("raw_event_files", landed_from_classified(labelled))
+        change.append("dead_letters", dead_letters_from_classified(labelled))
+        change.append("file_loads", spark.createDataFrame(
+            [(load, _plain_path(path), posixpath.basename(_plain_path(path)), first + dt.timedelta(microseconds=n)) for n, path in enumerate(paths)],
+            "load string, path string, source_file_name string, source_file_loaded_at timestamp").coalesce(1))
+        change.commit()
+        labelled.unpersist()
+        for name in "raw_event_files", "dead_letters", "file_loads":
+            merge_small_parts(tables, name)
+
+
+def load_log(tables: VersionedTables) -> DataFrame:
+    """One row per finished file load: source_file_name, load_number (from 1 for each name, in load
+    order), and how many of its lines were landed or are dead_letters."""
+    version, load = tables.latest(), ["source_file_name", "source_file_loaded_at"]
+    counts = [tables.read(table, version).groupBy(*load).agg(F.count("*").alias(column))
+              for table, column in (("raw_event_files", "landed"), ("dead_letters", "dead_letters"))]
+    number = F.row_number().over(Window.partitionBy("source_file_name").orderBy("source_file_loaded_at", "load"))
+    return (tables.read("file_loads", version).withColumn("load_number", number)
+            .join(counts[0], load, "left").join(counts[1], load, "left")
+            .select("source_file_name", "load_number", F.coalesce("landed", F.lit(0)).cast("long").alias("landed"),
+                    F.coalesce("dead_letters", F.lit(0)).cast("long").alias("dead_letters")))

@@ -1,0 +1,63 @@
+"""Stream outputs that stay fast to read: small batches are merged while the stream goes on."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earshot.operators import fact as fact_ops
+from earshot.operators import staging
+from earshot.session import apply_pipeline_conf
+from earshot.sources.versions import Change, Version, VersionedTables, merge_small_parts
+from earshot.streaming.pipeline import run_stream
+
+#: The outputs, and the columns by which their merged files are sorted, so that readers can skip most of them.
+OUTPUTS = {"stage_events": ["event_ts"], "quarantine_events": [], "fact_events": ["event_date"]}
+MARK = "event_stream"
+
+
+def keep_event_tables(tables: VersionedTables, raw: DataFrame, checkpoint: str) -> None:
+    """Add each micro-batch of the stream ``raw`` to staged events, quarantined events and the fact.
+
+    A batch's rows appear in all three at once, together with its number. So a batch that
+    Spark repeats after a stop is taken in once. Merging is a change like any other: readers see
+    every row once before, during and after it, and a merge that breaks off has no effect.
+    """
+    apply_pipeline_conf(tables.spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = tables.latest()
+        if version.marks.get(MARK, -1) < batch_id:
+            change = tables.change()
+            change.marks[MARK] = batch_id
+            _add_batch(change, version, batch)
+            change.commit()
+        for name, order in OUTPUTS.items():
+            merge_small_parts(tables, name, sort_by=order)
+        tables.remove_replaced()
+
+    run_stream(raw, handle, checkpoint)
+
+
+def _add_batch(change: Change, version: Version, batch: DataFrame) -> None:
+    labelled = staging.classify_lines(batch).persist()
+    events = change.append("stage_events", staging.staged_from_classified(labelled).hint("rebalance"))
+    change.append("quarantine_events", staging.quarantine_from_classified(labelled).hint("rebalance"))
+    labelled.unpersist()
+    rows = fact_ops.with_event_date(fact_ops.fact_events(events))
+    if "fact_events" in version.schemas:
+        # Copies of an event share its date. The files are sorted by it, so a scan skips other dates.
+        days = [row[0] for row in events.select(F.col("event_ts").cast("date")).distinct().collect()]
+        stored = change.tables.read("fact_events", version).where(F.col("event_date").isin(days))
+        rows = rows.join(stored.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+    change.append("fact_events", rows.select(*fact_ops.FACT_COLUMNS, "event_date").hint("rebalance"))
+
+
+def output_sizes(tables: VersionedTables) -> DataFrame:
+    """Rows and data files that a reader of each output finds: output, rows, files."""
+    version, rows = tables.latest(), None
+    for name in OUTPUTS:
+        table = tables.read(name, version)
+        row = table.agg(F.count("*").alias("rows")).select(F.lit(name).alias("output"), "rows", F.lit(len(table.inputFiles())).cast("long").alias("files"))
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

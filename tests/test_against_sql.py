@@ -45,6 +45,9 @@ CASES = {
     "podcast_audience_overlap": sql.AUDIENCE_OVERLAP_SQL,
     "unload_podcast_engagement": sql.PODCAST_UNLOAD_SQL,
     "export_kpi_csv": sql.KPI_EXPORT_REPORT_SQL,
+    "load_volume_anomalies": sql.LOAD_VOLUME_SQL,
+    "episode_seek_hotspots": sql.SEEK_HOTSPOTS_SQL,
+    "refresh_after_load": sql.CHANGED_MODEL_ROWS_SQL,
 }
 
 
