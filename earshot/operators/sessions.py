@@ -90,43 +90,17 @@ def sessionize(events: DataFrame, gap: str = "30 minutes", bucket: str = "hour",
     return with_session_key(numbered_sessions(events, gap, bucket, user_col, ts_col, duration_col))
 
 
-def revise_sessions(stored: DataFrame, events: DataFrame, first_new: DataFrame,
-                    gap: str = "30 minutes") -> DataFrame:
-    """All sessions of the users in ``first_new`` after new events arrived.
-
-    ``first_new`` holds (user_id, first_new_ts), the earliest new event per
-    user; ``stored`` their sessions before; ``events`` their events, old and
-    new (user_id, event_ts, duration). A stored session that ended more than
-    ``gap`` before the user's first new event cannot change, in content or in
-    number (sessions are ordered, so those form a prefix), and is kept as it
-    is. Only the events after the kept prefix are re-cut, numbered on from it.
-    A user whose events arrive in time order costs only its latest session.
-    """
-    limit = F.expr(f"INTERVAL {gap}")
-    mine = stored.join(first_new.select("user_id", "first_new_ts"), "user_id")
-    prefix = mine.where((F.col("session_end") + limit) < F.col("first_new_ts")).select(*SESSION_COLUMNS)
-    kept = prefix.groupBy("user_id").agg(F.count(F.lit(1)).alias("__kept"),
-                                         F.max("session_end").alias("__kept_end"))
-    tail_events = (events.join(first_new.select("user_id"), "user_id", "left_semi")
-                   .join(kept, "user_id", "left")
-                   .where(F.col("__kept_end").isNull() | (F.col("event_ts") > F.col("__kept_end"))))
-    tail = numbered_sessions(tail_events).join(kept.select("user_id", "__kept"), "user_id", "left")
-    tail = tail.withColumn("session_number", F.col("session_number") + F.coalesce("__kept", F.lit(0)))
-    return prefix.unionByName(with_session_key(tail))
-
-
-def extend_sessions(stored: DataFrame, new: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of all events, from the sessions of earlier events and those of new ones alone.
-
-    More events can lengthen sessions, join them or add some, but never split one. So the
-    events behind ``stored`` needn't be read again, however old a new event is: sessions that
-    lie within ``gap`` of each other become one, and each user's are numbered anew.
+def merge_sessions(sessions: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of all events, from the sessions that several sets of events have by themselves.
+
+    More events can lengthen sessions, join them or add some, but never split one. So no event
+    need be read again, however late others arrive: sessions that lie within ``gap`` of each
+    other become one, and each user's are numbered anew.
     """
-    spans = stored.select(*SESSION_COLUMNS[1:]).unionByName(new.select(*SESSION_COLUMNS[1:]))
     in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reached.isNull() | (F.col("session_start") - reached > F.expr(f"INTERVAL {gap}")), 1).otherwise(0)
-    numbered = spans.withColumn("opens", opens).withColumn(
+    numbered = sessions.withColumn("opens", opens).withColumn(
         "session_number", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return with_session_key(numbered.groupBy("user_id", "session_number").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),

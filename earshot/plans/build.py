@@ -11,6 +11,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +59,10 @@ def build_models(spark: SparkSession, raw: DataFrame, raw_users: DataFrame, raw_
     """Build and store every model (dimensions and fact with display labels).
     Staging and sessions are also views that SQL can query by name."""
     apply_pipeline_conf(spark)
-    staged = publish_view(store.save(staging.stage_events(raw), "stage_events"), "stage_events")
-    quarantine = publish_view(store.save(staging.quarantine_events(raw), "quarantine_events"), "quarantine_events")
+    labelled = staging.classify_lines(raw).persist(StorageLevel.DISK_ONLY)  # parsed once, for both
+    staged = publish_view(store.save(staging.staged_from_classified(labelled), "stage_events"), "stage_events")
+    quarantine = publish_view(store.save(staging.quarantine_from_classified(labelled), "quarantine_events"), "quarantine_events")
+    labelled.unpersist()
     users = publish_view(staging.stage_users(raw_users), "stage_users")
     episodes = publish_view(staging.stage_episodes(raw_episodes), "stage_episodes")
     session_view = publish_view(store.save(sessions.sessionize(staged), "user_sessions"), "user_sessions")

@@ -9,52 +9,17 @@ is still reading.
 * The fact is laid out by event_date. An event key hashes its timestamp text,
   so all copies of a key share a date, and new keys are found by an anti-join
   on (event_date, event_id) that reads only the dates the load touches.
-* Typed events are stored once per load, by date. Refreshes read them, never the
-  raw text, and sessions only from the first date that can change.
-* Sessions, per-user metrics and episode engagement are laid out by a hash
-  bucket of their key; a refresh recomputes the touched keys in full (a late
-  event can renumber all of a user's later sessions) and rewrites only the
-  buckets holding them.
+
+Models that are kept up to date together are in ``maintained``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from earshot.operators import fact as fact_ops
-from earshot.operators import sessions as sess
-from earshot.operators.engagement import episode_engagement
 from earshot.sources.tables import TableStore
 
-BUCKET = "key_bucket"
-EVENTS = "staged_events"
-
-
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias(BUCKET)
-
-
-def store_events(store: TableStore, staged: DataFrame, load: int) -> DataFrame:
-    """Store the typed events of one load, by date, and return them. The same load
-    stored again replaces itself."""
-    rows = fact_ops.with_event_date(staged).withColumn("load", F.lit(load)).hint("rebalance", "event_date")
-    store.overwrite_partitions(rows, EVENTS, ("load", "event_date"))
-    return store.load(EVENTS).where(F.col("load") == load)
-
-
-def earliest_change(sessions: DataFrame, first_new: DataFrame, gap: str = "30 minutes") -> dt.datetime | None:
-    """Start of the first session that new events can change; None without new events.
-
-    ``first_new`` holds each user's earliest new event (user_id, first_new_ts). A session
-    can change if it ended no more than ``gap`` before that.
-    """
-    open_ended = F.col("session_end") + F.expr(f"INTERVAL {gap}") >= F.col("first_new_ts")
-    starts = sessions.join(first_new.select("user_id", "first_new_ts"), "user_id").where(open_ended).select("session_start")
-    return starts.union(first_new.select("first_new_ts")).agg(F.min("session_start")).first()[0]
-
 
 def append_fact(store: TableStore, new_staged: DataFrame, name: str = "fact") -> DataFrame:
     """Add the keys of ``new_staged`` not yet in the stored fact (created when
@@ -94,56 +59,3 @@ def upsert_changed_days(store: TableStore, new_staged: DataFrame, name: str = "f
     frozen = fact_ops.layout_by_day(rebuilt).checkpoint()
     store.overwrite_partitions(frozen, name, fact_ops.DAY_LAYOUT)
     return store.load(name).select(*fact_ops.FACT_COLUMNS, "event_date")
-
-
-def store_by_key(store: TableStore, df: DataFrame, name: str, key: str, buckets: int) -> None:
-    """Store ``df`` partitioned by a hash bucket of ``key``."""
-    store.save(df.withColumn(BUCKET, _bucket(key, buckets)).hint("rebalance", BUCKET), name, partition_by=(BUCKET,))
-
-
-def replace_keys(store: TableStore, name: str, fresh: DataFrame, touched_keys: DataFrame, key: str,
-                 buckets: int) -> DataFrame:
-    """Replace the rows of ``touched_keys`` in a bucketed table with ``fresh``.
-
-    Only buckets holding a touched key are rewritten: their untouched rows are
-    carried over and the touched keys' rows come from ``fresh``.
-    """
-    keys = touched_keys.select(key).distinct().withColumn(BUCKET, _bucket(key, buckets))
-    touched_buckets = keys.select(BUCKET).distinct()
-    stored = store.load(name).join(touched_buckets, BUCKET, "left_semi")
-    kept = stored.join(keys.select(key), key, "left_anti")
-    replacement = kept.unionByName(fresh.withColumn(BUCKET, _bucket(key, buckets))).hint("rebalance", BUCKET).checkpoint()
-    store.overwrite_partitions(replacement, name, (BUCKET,))
-    return store.load(name).drop(BUCKET)
-
-
-def refresh_sessions(store: TableStore, new_events: DataFrame, buckets: int = 64,
-                     sessions_name: str = "sessions", metrics_name: str = "user_session_metrics") -> DataFrame:
-    """Revise the sessions, and session metrics, of every user with a new
-    event, given the load that ``store_events`` returned; other users keep their
-    stored rows. Sessions that end more than the gap before a user's first new
-    event are kept as stored; only the rest are re-cut from the user's stored
-    events (see ``revise_sessions``). Returns the stored sessions."""
-    first_new = new_events.groupBy("user_id").agg(F.min("event_ts").alias("first_new_ts"))
-    touched = first_new.select("user_id")
-    stored = store.load(sessions_name).drop(BUCKET).join(touched, "user_id", "left_semi")
-    since = earliest_change(stored, first_new)
-    if since is None:
-        return store.load(sessions_name).select(*sess.SESSION_COLUMNS)
-    recent = store.load(EVENTS).where(F.col("event_date") >= F.lit(since.date()))
-    their_events = recent.select("user_id", "event_ts", "duration").join(touched, "user_id", "left_semi")
-    revised = sess.revise_sessions(stored, their_events, first_new).checkpoint()
-    out = replace_keys(store, sessions_name, revised, touched, "user_id", buckets)
-    replace_keys(store, metrics_name, sess.user_session_metrics(revised), touched, "user_id", buckets)
-    return out.select(*sess.SESSION_COLUMNS)
-
-
-def refresh_engagement(store: TableStore, new_events: DataFrame, buckets: int = 64,
-                       name: str = "episode_engagement") -> DataFrame:
-    """Recompute the engagement of every episode with a new play or complete
-    event, from all stored events of those episodes. Returns the stored mart."""
-    touched = new_events.where(F.col("event_type").isin("play", "complete")).select("episode_id").distinct()
-    their_events = store.load(EVENTS).join(touched, "episode_id", "left_semi")
-    fresh = episode_engagement(their_events, ordered=False)
-    out = replace_keys(store, name, fresh, touched, "episode_id", buckets)
-    return out.select("episode_id", "unique_plays", "unique_completions", "completion_rate")

@@ -253,18 +253,22 @@ def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_ops.daily_event_counts(Models(spark, data_dir).fact)
 
 
-def user_events_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One listener's fact rows. Copies of an event share its listener, so other
-    listeners' events are dropped before the de-duplication."""
-    return fact_ops.fact_events(Models(spark, data_dir).staged.where(F.col("user_id") == LOOKUP_USER))
-
-
 def store_fact_by_user(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """The fact stored for frequent look-ups by listener (see ``fact_ops.user_events``)."""
     return _store(spark, "fact", tables).save(fact_ops.for_user_lookup(Models(spark, data_dir).fact), "fact_by_user",
                                               options=fact_ops.USER_LOOKUP_OPTIONS)
 
 
+def user_events_lookup(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """One listener's fact rows, from the fact stored for look-ups, which is built first if it isn't there.
+
+    With kept ``tables`` a look-up reads only the files and row groups that can hold the listener.
+    """
+    store = _store(spark, "fact", tables)
+    stored = store.load("fact_by_user") if store.exists("fact_by_user") else store_fact_by_user(spark, data_dir, store.root)
+    return fact_ops.user_events(stored, LOOKUP_USER)
+
+
 # ---- quality -----------------------------------------------------------------------------------
 
 def invalid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,23 +428,22 @@ def upsert_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert_changed_days(store, later)
 
 
+def _refresh_twice(spark: SparkSession, data_dir: str, *models: str) -> VersionedTables:
+    """Models over the first load, then brought up to date with the later ones."""
+    raw, kept = Models(spark, data_dir).raw, _versioned(spark, "incremental", None)
+    for loads in raw.where(F.col("source_file_loaded_at") < F.lit(FIRST_LOAD_BEFORE)), raw:
+        maintained.refresh_models(kept, loads, models)
+    return kept
+
+
 def refresh_sessions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions over the first load, then users touched by later loads recomputed."""
-    first, later = _split_loads(spark, data_dir)
-    store = _store(spark, "incremental")
-    incremental.store_by_key(store, sess.sessionize(incremental.store_events(store, first, 1)), "sessions", "user_id", 64)
-    incremental.store_by_key(store, sess.user_session_metrics(store.load("sessions")), "user_session_metrics", "user_id", 64)
-    return incremental.refresh_sessions(store, incremental.store_events(store, later, 2))
+    """Sessions over the first load, then only those of listeners in later loads revised."""
+    return _refresh_twice(spark, data_dir, "user_sessions", "user_session_metrics").read("user_sessions")
 
 
 def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episode engagement over the first load, then touched episodes recomputed."""
-    first, later = _split_loads(spark, data_dir)
-    store = _store(spark, "incremental")
-    first = incremental.store_events(store, first, 1)
-    incremental.store_by_key(store, engagement.episode_engagement(first, ordered=False), "episode_engagement",
-                             "episode_id", 64)
-    return incremental.refresh_engagement(store, incremental.store_events(store, later, 2))
+    """Episode engagement over the first load, then only episodes in later loads revised."""
+    return _refresh_twice(spark, data_dir, "episode_engagement").read("episode_engagement")
 
 
 # Rows loaded from here on are the late load of ``refresh_after_load``.

@@ -7,6 +7,7 @@ nor typed events of earlier loads. All models of a load become visible together.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,11 @@ CHANGES = "model string, row_key string, change string"
 LOADED_UNTIL, BUCKETS = "loaded_until", "buckets"
 
 
-def refresh_models(tables: VersionedTables, raw: DataFrame) -> DataFrame:
+def refresh_models(tables: VersionedTables, raw: DataFrame, models: Collection[str] = tuple(KEYS)) -> DataFrame:
     """Take in the rows of ``raw`` that were loaded after all rows taken in so far.
 
     Returns the model rows this changes: model, row_key and change ('added', 'changed' or
-    'removed'). Repeating a refresh changes nothing, also after one that broke off.
+    'removed'). ``models`` names those to keep, the same ones in every refresh. Repeating a refresh changes nothing, also after one that broke off.
     """
     base = tables.latest()
     loaded = F.unix_micros("source_file_loaded_at")
@@ -43,7 +44,7 @@ def refresh_models(tables: VersionedTables, raw: DataFrame) -> DataFrame:
     change.marks[LOADED_UNTIL] = until
     labelled = staging.classify_lines(fresh).persist()
     change.append("quarantine_events", staging.quarantine_from_classified(labelled))
-    changed = _take_in(change, base, staging.staged_from_classified(labelled))
+    changed = _take_in(change, base, staging.staged_from_classified(labelled), models)
     labelled.unpersist()
     change.commit()
     for name in "stage_events", "quarantine_events":
@@ -67,22 +68,26 @@ def repair_quarantine(tables: VersionedTables) -> DataFrame:
     return repaired
 
 
-def _take_in(change: Change, base: Version, staged: DataFrame) -> DataFrame:
+def _take_in(change: Change, base: Version, staged: DataFrame, models: Collection[str] = tuple(KEYS)) -> DataFrame:
     """Add events to all models; the model rows this changes."""
     events = change.append("stage_events", staged)
     buckets = change.marks[BUCKETS] = base.marks.get(BUCKETS) or events.count() // EVENTS_PER_BUCKET + 1
     hashed = lambda key: F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
-    day = F.datediff(F.col("event_ts").cast("date"), F.lit("1970-01-01").cast("date"))
-    changed = [_merge(change, base, "fact_events", events, day, lambda stored: fact_ops.fact_events(stored.unionByName(events)))[1]]
-
-    own = sess.sessionize(events)
-    sessions, rows = _merge(change, base, "user_sessions", own, hashed("user_id"), lambda stored: sess.extend_sessions(stored, own))
-    changed += [rows, _merge(change, base, "user_session_metrics", own, hashed("user_id"), lambda _: sess.user_session_metrics(sessions))[1]]
-
-    flags = engagement.pair_flags(events)
-    pairs, _ = _merge(change, base, "pair_flags", flags, hashed("episode_id"), lambda stored: engagement.merge_flags(stored.unionByName(flags)))
-    changed.append(_merge(change, base, "episode_engagement", flags, hashed("episode_id"), lambda _: engagement.engagement_of_pairs(pairs))[1])
+    changed = [change.tables.spark.createDataFrame([], CHANGES)]
+    if "fact_events" in models:
+        day = F.datediff(F.col("event_ts").cast("date"), F.lit("1970-01-01").cast("date"))
+        changed.append(_merge(change, base, "fact_events", events, day, lambda stored: fact_ops.fact_events(stored.unionByName(events)))[1])
+    if "user_sessions" in models:
+        own = sess.sessionize(events)
+        sessions, rows = _merge(change, base, "user_sessions", own, hashed("user_id"), lambda stored: sess.merge_sessions(stored.unionByName(own)))
+        changed.append(rows)
+        if "user_session_metrics" in models:
+            changed.append(_merge(change, base, "user_session_metrics", own, hashed("user_id"), lambda _: sess.user_session_metrics(sessions))[1])
+    if "episode_engagement" in models:
+        flags = engagement.pair_flags(events)
+        pairs, _ = _merge(change, base, "pair_flags", flags, hashed("episode_id"), lambda stored: engagement.merge_flags(stored.unionByName(flags)))
+        changed.append(_merge(change, base, "episode_engagement", flags, hashed("episode_id"), lambda _: engagement.engagement_of_pairs(pairs))[1])
     return reduce(DataFrame.unionByName, changed)
 
 

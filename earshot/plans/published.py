@@ -7,6 +7,7 @@ a row there moves all names at once.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -26,7 +27,8 @@ class BuildStore(TableStore):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.build = f"b{uuid.uuid4().hex}"
+        # In order of time: Spark takes the columns of a folder from its first file, here the oldest build's.
+        self.build = f"b{time.time_ns():020}-{uuid.uuid4().hex[:8]}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}/build={self.build}"

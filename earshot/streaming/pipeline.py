@@ -1,46 +1,55 @@
 """Streaming versions of landing, staging, the fact and the marts.
 
-Every job reads with Structured Streaming and handles each micro-batch in
-``foreachBatch``. Progress lives in the query's checkpoint, and every write
-of batch N replaces only partitions tagged ``batch_id = N`` (dynamic
-partition overwrite), so a batch replayed after a failure or restart
-rewrites its own output instead of adding to it: nothing is lost and
-nothing is counted twice. No watermark is used, so late events are kept.
-
-State that spans batches (keys already in the fact, player pairs, a user's
-earlier events) is kept in stored tables rather than in streaming state, so
-it is as durable as the outputs and bounded only by storage.
+Every job reads with Structured Streaming and adds the result of each micro-batch to stored
+tables (``sources.versions``) in one change, together with the batch's number. So a batch that
+Spark repeats after a stop is taken in once, nothing is lost, and readers see whole batches only.
+No watermark is used: late events count.
+
+Results of small batches are merged while the stream goes on, so outputs stay fast to read
+after weeks of frequent loads. Where results add up (counts, flags of pairs, sessions), merging
+also combines them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.payload import strip_trailing_cr
-from earshot.functions.rates import completion_rate
+from earshot.operators import engagement, staging
 from earshot.operators import fact as fact_ops
 from earshot.operators import sessions as sess
-from earshot.operators import staging
-from earshot.plans.incremental import BUCKET, _bucket, earliest_change, stored_keys_on_dates
-from earshot.session import apply_pipeline_conf, shared_dir
+from earshot.session import apply_pipeline_conf
 from earshot.sources.raw import RAW_EVENT_FILES_SCHEMA
-from earshot.sources.tables import TableStore
+from earshot.sources.versions import Change, Version, VersionedTables, merge_small_parts
 
-BATCH = "batch_id"
+#: So many parts of an output are merged at a time.
+TOGETHER = 6
 
-# Schemas of the stream outputs, for reading an output no batch has written to.
-RAW_DDL = "data string, source_file_loaded_at timestamp, source_file_name string, batch_id int"
-QUARANTINE_DDL = ("data string, user_id string, episode_id string, timestamp string, event_type string, "
-                  "duration string, issue_type string, batch_id int")
-FACT_DDL = ("event_id string, event_ts timestamp_ntz, user_id string, episode_id string, event_type string, "
-            "duration int, event_date date, batch_id int")
-COUNT_DELTAS_DDL = "event_date date, event_type string, events long, batch_id int"
-PAIR_FLAGS_DDL = "episode_id string, user_id string, played int, completed int, batch_id int"
-SESSIONS_DDL = ("session_id string, user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-                "session_duration long, key_bucket int")
+
+@dataclass(frozen=True)
+class Output:
+    """How the parts of an output are merged: ``combine`` turns rows of several batches into fewer;
+    ``sort_by`` lets readers skip files that hold other values."""
+
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    sort_by: tuple[str, ...] = ()
+
+
+def _sum_counts(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("event_date", "event_type").agg(F.sum("events").alias("events"))
+
+
+LANDED = {"raw_event_files": Output(), "dead_letters": Output()}
+EVENT_TABLES = {"stage_events": Output(sort_by=("event_ts",)), "quarantine_events": Output(),
+                "fact_events": Output(sort_by=("event_date",)), "daily_event_counts": Output(_sum_counts)}
+PAIRS = {"pair_flags": Output(engagement.merge_flags)}
+SESSIONS = {"user_sessions": Output(sess.merge_sessions)}
 
 
 def read_raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -60,164 +69,126 @@ def read_line_stream(spark: SparkSession, source_glob: str, files_per_batch: int
                         F.current_timestamp().alias("__batch_time"))
 
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, one micro-batch at a time, then stop."""
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def keep_outputs(tables: VersionedTables, stream: DataFrame, checkpoint: str, outputs: dict[str, Output],
+                 add_batch: Callable[[Change, Version, DataFrame], None], together: int = TOGETHER) -> None:
+    """Process everything available now, one micro-batch at a time, then stop.
 
+    ``add_batch`` adds a batch's results to a change. The outputs exist, without rows, even
+    before the first batch.
+    """
+    apply_pipeline_conf(tables.spark)
+    mark = f"stream of {', '.join(outputs)}"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        version = tables.latest()
+        if version.marks.get(mark, -2) >= batch_id:
+            return
+        change = tables.change()
+        change.marks[mark] = batch_id
+        add_batch(change, version, batch)
+        change.commit()
 
-def _write_batch(store: TableStore, df: DataFrame, name: str, batch_id: int, partition_by=()) -> None:
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)  # few files per folder
-    store.overwrite_partitions(df.withColumn(BATCH, F.lit(batch_id)), name, (*partition_by, BATCH))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add(batch, batch_id)
+        _side_by_side(partial(merge_small_parts, tables, name, together, combine=output.combine, sort_by=output.sort_by)
+                      for name, output in outputs.items())
+        tables.remove_replaced()
 
+    add(tables.spark.createDataFrame([], stream.schema), -1)
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
-def _earlier(store: TableStore, name: str, batch_id: int) -> DataFrame | None:
-    if not store.exists(name):
-        return None
-    return store.load(name).where(F.col(BATCH) < batch_id)
 
+def output_sizes(tables: VersionedTables, names: Collection[str]) -> DataFrame:
+    """Rows and data files that a reader of each output finds: output, rows, files."""
+    version, sizes = tables.latest(), []
+    for name in names:
+        table = tables.read(name, version)
+        sizes.append((name, table.count(), len(table.inputFiles())))
+    return tables.spark.createDataFrame(sizes, "output string, rows long, files long")
 
-# ---- landing ------------------------------------------------------------------------------------
 
-def land_stream(spark: SparkSession, lines: DataFrame, store: TableStore, checkpoint: str,
-                table: str = "raw_event_files", dead_letter_table: str = "dead_letters") -> DataFrame:
-    """Land each arriving file once: usable lines to ``table``, non-JSON lines
-    to ``dead_letter_table``. Files of one micro-batch get load times one
-    microsecond apart, in path order, from the batch's time."""
-    apply_pipeline_conf(spark)
+def land_stream(tables: VersionedTables, lines: DataFrame, checkpoint: str) -> DataFrame:
+    """Land each arriving file once: usable lines in ``raw_event_files``, others in ``dead_letters``.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    Files of one micro-batch get load times one microsecond apart, in path order, from the
+    batch's time. Returns the landed lines.
+    """
+    def add_batch(change: Change, version: Version, batch: DataFrame) -> None:
         files = batch.select("__path").distinct()
         # One row per file of this batch, at most maxFilesPerTrigger rows.
         order = files.select("__path", F.row_number().over(Window.orderBy("__path")).alias("__n"))
         stamped = batch.join(F.broadcast(order), "__path").select(
-            "data", F.timestamp_micros(F.unix_micros("__batch_time") + F.col("__n")).alias("source_file_loaded_at"),
-            "source_file_name")
+            "data", F.timestamp_micros(F.unix_micros("__batch_time") + F.col("__n")).alias("source_file_loaded_at"), "source_file_name")
         labelled = staging.classify_lines(stamped).select(*staging.RAW_COLUMNS, "line_kind").persist()
-        _write_batch(store, staging.landed_from_classified(labelled), table, batch_id)
-        _write_batch(store, staging.dead_letters_from_classified(labelled), dead_letter_table, batch_id)
+        change.append("raw_event_files", staging.landed_from_classified(labelled).hint("rebalance"))
+        change.append("dead_letters", staging.dead_letters_from_classified(labelled).hint("rebalance"))
         labelled.unpersist()
 
-    run_stream(lines, handle, checkpoint)
-    return store.load_or_empty(table, RAW_DDL).select(*staging.RAW_COLUMNS)
+    keep_outputs(tables, lines, checkpoint, LANDED, add_batch)
+    return tables.read("raw_event_files")
 
 
-# ---- staging and quarantine ---------------------------------------------------------------------
+def event_stream(tables: VersionedTables, raw: DataFrame, checkpoint: str, names: Collection[str] = tuple(EVENT_TABLES),
+                 together: int = TOGETHER) -> None:
+    """Keep the tables ``names`` of EVENT_TABLES current: staged and quarantined events, the fact with
+    each event key once, and its counts per day and type. Counts need the fact."""
+    def add_batch(change: Change, version: Version, batch: DataFrame) -> None:
+        labelled = staging.classify_lines(batch).persist()
+        events = staging.staged_from_classified(labelled)
 
-def quarantine_stream(spark: SparkSession, raw: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    """Classify each batch once; staged events and quarantined events go to
-    two tables. Returns the quarantine table."""
-    apply_pipeline_conf(spark)
+        def add_fact() -> None:
+            added = change.append("fact_events", _new_fact_rows(tables, version, events))
+            if "daily_event_counts" in names:
+                change.append("daily_event_counts", added.groupBy("event_date", "event_type").agg(F.count("*").alias("events")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = staging.classify_lines(batch).persist()
-        _write_batch(store, staging.staged_from_classified(labelled), "stage_events", batch_id)
-        _write_batch(store, staging.quarantine_from_classified(labelled), "quarantine_events", batch_id)
+        # Small batches leave most of the cluster idle, so the outputs are written side by side.
+        work = {"stage_events": lambda: change.append("stage_events", events), "fact_events": add_fact,
+                "quarantine_events": lambda: change.append("quarantine_events", staging.quarantine_from_classified(labelled))}
+        _side_by_side(work[name] for name in work if name in names)
         labelled.unpersist()
 
-    run_stream(raw, handle, checkpoint)
-    return store.load_or_empty("quarantine_events", QUARANTINE_DDL).select(*staging.QUARANTINE_COLUMNS)
+    keep_outputs(tables, raw, checkpoint, {name: EVENT_TABLES[name] for name in EVENT_TABLES if name in names}, add_batch, together)
 
 
-# ---- fact and daily counts ----------------------------------------------------------------------
+def _side_by_side(work: Iterable[Callable[[], object]]) -> None:
+    with ThreadPoolExecutor() as pool:
+        for done in [pool.submit(step) for step in work]:
+            done.result()
 
-def _new_fact_rows(store: TableStore, staged: DataFrame, batch_id: int) -> DataFrame:
-    rows = fact_ops.with_event_date(fact_ops.fact_events(staged))
-    earlier = _earlier(store, "fact", batch_id)
-    if earlier is not None:
-        rows = rows.join(stored_keys_on_dates(earlier, rows), ["event_date", "event_id"], "left_anti")
-    return rows
 
+def _new_fact_rows(tables: VersionedTables, version: Version, events: DataFrame) -> DataFrame:
+    rows = fact_ops.with_event_date(fact_ops.fact_events(events))
+    if version.parts.get("fact_events"):
+        # Copies of an event share its date. Merged files are sorted by it, so a scan skips other dates.
+        days = [row[0] for row in events.select(F.col("event_ts").cast("date")).distinct().collect()]
+        stored = tables.read("fact_events", version).where(F.col("event_date").isin(days))
+        rows = rows.join(stored.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+    return rows.select(*fact_ops.FACT_COLUMNS, "event_date")
 
-def fact_stream(spark: SparkSession, raw: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    """Append each event key once, the first time a batch stages it. The fact
-    is laid out by event_date, so looking up earlier keys reads only the days
-    a batch touches. Returns the fact."""
-    apply_pipeline_conf(spark)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = _new_fact_rows(store, staging.stage_events(batch), batch_id).persist()
-        _write_batch(store, new_rows.select(*fact_ops.FACT_COLUMNS, "event_date"), "fact", batch_id,
-                     partition_by=("event_date",))
-        _write_batch(store, new_rows.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("events")),
-                     "daily_count_deltas", batch_id)
-        new_rows.unpersist()
-
-    run_stream(raw, handle, checkpoint)
-    return store.load_or_empty("fact", FACT_DDL).select(*fact_ops.FACT_COLUMNS)
+def daily_counts(tables: VersionedTables) -> DataFrame:
+    """Current de-duplicated events per (event_date, event_type)."""
+    return _sum_counts(tables.read("daily_event_counts"))
 
 
-def daily_counts(store: TableStore) -> DataFrame:
-    """Current de-duplicated events per (event_date, event_type) from the
-    per-batch counts of new keys kept by ``fact_stream``."""
-    return store.load_or_empty("daily_count_deltas", COUNT_DELTAS_DDL).groupBy("event_date", "event_type").agg(
-        F.sum("events").cast("long").alias("events"))
+def engagement_stream(tables: VersionedTables, raw: DataFrame, checkpoint: str) -> DataFrame:
+    """Current episode engagement, from play and complete flags of (episode, user) pairs.
 
+    A pair's flags only ever turn on, so those of several batches combine to one row.
+    """
+    add_batch = lambda change, _, batch: change.append("pair_flags", engagement.pair_flags(staging.stage_events(batch)))
+    keep_outputs(tables, raw, checkpoint, PAIRS, add_batch)
+    return engagement.engagement_of_pairs(engagement.merge_flags(tables.read("pair_flags")))
 
-# ---- episode engagement -------------------------------------------------------------------------
 
-def engagement_stream(spark: SparkSession, raw: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    """Keep, per batch, the (episode, user) pairs it saw with play and
-    complete flags. A pair's flags only ever turn on, so the current mart is
-    the flags OR-ed over batches, counted per episode."""
-    apply_pipeline_conf(spark)
+def sessions_stream(tables: VersionedTables, raw: DataFrame, checkpoint: str) -> DataFrame:
+    """Current sessions, from the sessions of each batch's own events (see ``merge_sessions``).
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_events(batch)
-        et = F.col("event_type")
-        flags = staged.where(et.isin("play", "complete")).groupBy("episode_id", "user_id").agg(
-            F.max((et == "play").cast("int")).alias("played"), F.max((et == "complete").cast("int")).alias("completed"))
-        _write_batch(store, flags, "pair_flags", batch_id)
-
-    run_stream(raw, handle, checkpoint)
-    return current_engagement(store)
-
-
-def current_engagement(store: TableStore) -> DataFrame:
-    pairs = store.load_or_empty("pair_flags", PAIR_FLAGS_DDL).groupBy("episode_id", "user_id").agg(
-        F.max("played").alias("played"), F.max("completed").alias("completed")).where(F.col("played") == 1)
-    counts = pairs.groupBy("episode_id").agg(F.count(F.lit(1)).alias("unique_plays"),
-                                             F.sum("completed").cast("long").alias("unique_completions"))
-    return counts.withColumn("completion_rate", completion_rate("unique_completions", "unique_plays"))
-
-
-# ---- sessions -----------------------------------------------------------------------------------
-
-def sessions_stream(spark: SparkSession, raw: DataFrame, store: TableStore, checkpoint: str,
-                    buckets: int = 64, gap: str = "30 minutes") -> DataFrame:
-    """Keep staged events laid out by date and revise the sessions of every user
-    a batch touches, reading only the dates from the first session that can
-    change and rewriting only those users' buckets.
-
-    A user's sessions that ended more than ``gap`` before the earliest event
-    the batch brings for that user cannot change, in content or in number, so
-    they are kept; only the user's events after them are re-cut, numbered on
-    from the kept ones. A user whose events arrive in time order therefore
-    costs only its newest session per batch; a late event re-cuts from the
-    session it lands in onward (joining, splitting or renumbering as needed).
+    However late an event is, no earlier event is read again.
     """
-    apply_pipeline_conf(spark)
-    shared_dir(spark)
-    user_keys = [BUCKET, "user_id"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = fact_ops.with_event_date(staging.stage_events(batch).select("user_id", "event_ts", "duration")).persist()
-        _write_batch(store, staged, "session_events", batch_id, partition_by=("event_date",))
-        touched = staged.groupBy("user_id").agg(F.min("event_ts").alias("first_new_ts")).withColumn(
-            BUCKET, _bucket("user_id", buckets))
-        stored = store.load_or_empty("sessions", SESSIONS_DDL).join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
-        since = earliest_change(stored, touched, gap)
-        if since is not None:
-            events = store.load("session_events").where((F.col(BATCH) <= batch_id) & (F.col("event_date") >= F.lit(since.date())))
-            others = stored.join(touched.select(*user_keys), user_keys, "left_anti")
-            revised = sess.revise_sessions(stored.drop(BUCKET), events, touched, gap)
-            fresh = others.unionByName(revised.withColumn(BUCKET, _bucket("user_id", buckets)))
-            store.overwrite_partitions(fresh.hint("rebalance", BUCKET).checkpoint(), "sessions", (BUCKET,))
-        staged.unpersist()
-
-    run_stream(raw, handle, checkpoint)
-    return store.load_or_empty("sessions", SESSIONS_DDL).select(*sess.SESSION_COLUMNS)
+    add_batch = lambda change, _, batch: change.append("user_sessions", sess.sessionize(staging.stage_events(batch)))
+    keep_outputs(tables, raw, checkpoint, SESSIONS, add_batch)
+    return sess.merge_sessions(tables.read("user_sessions"))

@@ -11,7 +11,7 @@ from earshot.plans.published import BuildStore, count_published, make_current, p
 from earshot.sources.landing import land_logged, load_log
 from earshot.sources.raw import EPISODES_SCHEMA, RAW_EVENT_FILES_SCHEMA, USERS_SCHEMA
 from earshot.sources.versions import VersionedTables
-from earshot.streaming.merged import OUTPUTS, keep_event_tables, output_sizes
+from earshot.streaming.pipeline import EVENT_TABLES, daily_counts, event_stream, output_sizes
 
 
 class Stopping(VersionedTables):
@@ -62,18 +62,19 @@ def test_a_stream_stopped_while_merging(spark, tmp_path):
         lines += own
     stream = lambda: spark.readStream.schema(RAW_EVENT_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
     tables = Stopping(spark, str(tmp_path / "tables"))
-    tables.left = 4  # the fifth change is the first merge
+    tables.left = 4  # an empty start and three batches; the fifth change is the first merge
     with pytest.raises(Exception, match="stopped for the test"):
-        keep_event_tables(tables, stream(), str(tmp_path / "checkpoint"))
-    assert tables.read("stage_events").count() == 4 * 9
+        event_stream(tables, stream(), str(tmp_path / "checkpoint"), together=4)
+    assert tables.read("stage_events").count() == 3 * 9
     tables.left = 1 << 30
-    keep_event_tables(tables, stream(), str(tmp_path / "checkpoint"))
+    event_stream(tables, stream(), str(tmp_path / "checkpoint"), together=4)
     raw = spark.createDataFrame([(line, None, "f") for line in lines], RAW_EVENT_FILES_SCHEMA)
     expected = {"stage_events": staging.stage_events(raw), "quarantine_events": staging.quarantine_events(raw),
                 "fact_events": fact.fact_events(staging.stage_events(raw))}
     for name, rows in expected.items():
         assert sorted(map(str, tables.read(name).select(*rows.columns).collect())) == sorted(map(str, rows.collect()))
-    assert all(row["files"] <= 4 for row in output_sizes(tables).collect()) and len(OUTPUTS) == output_sizes(tables).count()
+    assert sorted(map(tuple, daily_counts(tables).collect())) == sorted(map(tuple, fact.daily_event_counts(tables.read("fact_events")).collect()))
+    assert all(row["files"] <= 5 for row in output_sizes(tables, EVENT_TABLES).collect())
 
 
 def test_all_names_move_between_builds_together(spark, tmp_path, raw_from_lines):

@@ -4,7 +4,7 @@ import datetime as dt
 import hashlib
 import random
 
-from earshot.operators.sessions import sessionize
+from earshot.operators.sessions import merge_sessions, sessionize
 
 
 def brute_force(rows, gap=dt.timedelta(minutes=30)):
@@ -49,11 +49,7 @@ def test_input_order_and_partitioning_do_not_matter(spark):
     assert a == b and len(a) == 3
 
 
-def test_revised_sessions_equal_a_full_recut(spark):
-    from pyspark.sql import functions as F
-
-    from earshot.operators.sessions import revise_sessions
-
+def test_merged_sessions_equal_a_full_cut(spark):
     rng = random.Random(11)
     rows = []
     for user in ["hot", "a", "b"]:
@@ -61,14 +57,11 @@ def test_revised_sessions_equal_a_full_recut(spark):
         for _ in range(150):
             t += rng.choice([dt.timedelta(minutes=m) for m in (0, 5, 29, 30, 31, 45, 300)])
             rows.append((user, t, rng.choice([None, 3, 10])))
-    # New rows: the latest ones plus a few late ones from earlier in each timeline.
-    new_idx = {i for i, _ in enumerate(rows) if rng.random() < 0.15}
-    old = [r for i, r in enumerate(rows) if i not in new_idx]
-    new = [r for i, r in enumerate(rows) if i in new_idx]
-    schema = "user_id string, event_ts timestamp_ntz, duration int"
-    all_df, old_df, new_df = (spark.createDataFrame(x, schema) for x in (rows, old, new))
-    first_new = new_df.groupBy("user_id").agg(F.min("event_ts").alias("first_new_ts"))
-    revised = revise_sessions(sessionize(old_df), all_df, first_new)
-    touched = {r[0] for r in new}
-    want = {tuple(r) for r in sessionize(all_df).collect() if r["user_id"] in touched}
-    assert {tuple(r) for r in revised.collect()} == want
+    # Three sets of events, old and new mixed; the last one has none of listener b.
+    sets = [[], [], []]
+    for row in rows:
+        sets[rng.choice([0, 0, 1, 2]) if row[0] != "b" else rng.choice([0, 1])].append(row)
+    frame = lambda x: spark.createDataFrame(x, "user_id string, event_ts timestamp_ntz, duration int")
+    first, second, third = (sessionize(frame(x)) for x in sets)
+    merged = merge_sessions(merge_sessions(first.unionByName(third)).unionByName(second))
+    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in sessionize(frame(rows)).collect()}
