@@ -81,9 +81,10 @@ def mix_sources(docs: DataFrame, quality: DataFrame, seed: int = 17) -> DataFram
     weights = (quality.where(F.col("weight") > 0).groupBy(F.col("doc_id").alias("weighted_id"))
                .agg(F.max("weight").cast("double").alias("weight")))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    sized = docs.select(
+    # Stored, since three steps need the sizes and counting words means reading all texts.
+    sized = stored(docs.select(
         "doc_id", text_key().alias("text_key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key"), (-F.log(uniform)).alias("exponential"))
+        F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key"), (-F.log(uniform)).alias("exponential")), "sizes")
     keyed = (sized.join(weights, sized["doc_id"] == weights["weighted_id"], "left")
              .withColumn("key", F.col("exponential") / F.coalesce("weight", F.lit(1.0)))
              .withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
