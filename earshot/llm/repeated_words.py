@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.stretches import STRETCH, RollingHash, match_stretches, mix, same_document
-from earshot.llm.tables import squeezed, text_key, unsqueezed
+from earshot.llm.tables import squeezed, stored, text_key, unsqueezed
 
 ROUNDS = 3
 #: Anchors are so many symbols in a row.
@@ -179,7 +179,7 @@ def remove_repeated_words(docs: DataFrame, width: int = 50) -> DataFrame:
     needed = (matched.where("mixed and doc_id = first_doc").groupBy("doc_id", "text_key")
               .agg(F.collect_list(F.struct("first", "last")).alias("places")))
     texts = texts.withColumn("text", squeezed(F.col("text")))
-    windows = _read_windows(texts, needed, width)
+    windows = stored(_read_windows(texts, needed, width), "windows")  # read twice below
     earliest = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
     late = windows.join(earliest.drop("last_doc"), ["one", "two"]).where("doc_id > first_doc")
     found = (matched.where("doc_id > first_doc").select("doc_id", "text_key", "first", "last")
