@@ -91,19 +91,22 @@ def dimension_as_of(events: DataFrame, history: DataFrame, key: str, columns: Se
 
     In force: valid_from at 00:00 at or before the event time and valid_to at
     00:00 after it, or no valid_to. Versions of one id never overlap, so at most
-    one matches; events without one keep NULL attributes. This is an
-    equi-join on the id plus a range filter: Spark broadcasts the history when
-    it measures it small and otherwise sort-merges on the id, with adaptive
-    execution splitting very active ids.
+    one matches; events without one keep NULL attributes.
+
+    All events of an id on one day share a version. So one ordered pass goes over each
+    id's versions and the days it has events on, and events then look up their id and day. The
+    cost follows events plus versions, also for an id with a thousand versions, and
+    a very active id is spread over its days.
     """
-    h = history.select(F.col(key).alias("__k"), *[F.col(c).alias(f"__v_{c}") for c in columns],
-                       F.col("valid_from").alias("__from"), F.col("valid_to").alias("__to"))
-    ts = F.col(ts_col)
-    cond = ((F.col(key) == F.col("__k")) & (F.col("__from").cast("timestamp_ntz") <= ts)
-            & (F.col("__to").isNull() | (F.col("__to").cast("timestamp_ntz") > ts)))
-    joined = events.join(h, cond, "left")
-    return joined.select(*events.columns, *[F.col(f"__v_{c}").alias(c) for c in columns],
-                         F.col("__from").alias("valid_from"))
+    day = F.col(ts_col).cast("date")
+    starts = history.select(F.col(key).alias("__k"), F.col("valid_from").alias("__day"),
+                            F.struct("valid_from", "valid_to", *[F.col(c).alias(f"v_{c}") for c in columns]).alias("__start"))
+    days = events.select(F.col(key).alias("__k"), day.alias("__day")).where("__k is not null").distinct()
+    latest = F.last("__start", ignorenulls=True).over(Window.partitionBy("__k").orderBy("__day"))
+    passed = days.unionByName(starts, allowMissingColumns=True).withColumn("__v", latest).where("__start is null and __v is not null")
+    in_force = passed.where("__v.valid_to is null or __v.valid_to > __day").select("__k", "__day", "__v")
+    joined = events.join(in_force, (F.col(key) == F.col("__k")) & (day == F.col("__day")), "left")
+    return joined.select(*events.columns, *[F.col("__v")[f"v_{c}"].alias(c) for c in columns], F.col("__v.valid_from").alias("valid_from"))
 
 
 def column_changes(history: DataFrame, key: str, column: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Type-2 history built one extract at a time equals the full rebuild."""
 
 import datetime as dt
+import random
 import os
 import tempfile
 
@@ -69,3 +70,23 @@ def test_version_in_force_at_event_time(spark):
         "event_id string, user_id string, event_ts timestamp_ntz")
     got = {r["event_id"]: r["country"] for r in history.dimension_as_of(events, hist, "user_id", ("country",)).collect()}
     assert got == {"a": None, "b": "DE", "c": "DE", "d": "FR", "e": None}
+
+
+def test_version_in_force_with_many_versions_and_gaps(spark):
+    rng, start = random.Random(5), dt.date(2024, 1, 1)
+    day = lambda n: start + dt.timedelta(days=n)
+    versions = []
+    for user in "u1", "u2", None:
+        days = sorted(rng.sample(range(400), 150))
+        # Some versions end before the next one starts.
+        versions += [(user, n, day(a), None if b is None else day(b - (n % 5 == 0 and b - a > 1))) for n, (a, b) in enumerate(zip(days, days[1:] + [None]))]
+    events = [(n, rng.choice(["u1", "u1", "u2", "u3", None]), dt.datetime(2023, 12, 20) + dt.timedelta(hours=rng.randint(0, 430 * 24)))
+              for n in range(500)] + [(500, "u1", None)]
+    expected = {}
+    for n, user, at in events:
+        found = [(v, a) for u, v, a, b in versions if user and at and u == user and a <= at.date() and (b is None or at.date() < b)]
+        expected[n] = found[0] if found else (None, None)
+    result = history.dimension_as_of(spark.createDataFrame(events, "n int, user_id string, event_ts timestamp_ntz"),
+                                     spark.createDataFrame(versions, "user_id string, v int, valid_from date, valid_to date"), "user_id", ("v",))
+    assert {r["n"]: (r["v"], r["valid_from"]) for r in result.collect()} == expected
+    assert result.count() == len(events)
