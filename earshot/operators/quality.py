@@ -10,6 +10,8 @@ one row rather than one task's worth of rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,17 @@ RESULT_COLUMNS = ("table", "column", "check", "failures", "status")
 # Earliest accepted event time of the fact.
 ACCEPTED_START = "2024-01-01 00:00:00"
 
+# The checks on single rows of the event tables.
+ROW_CHECKS = {
+    "stage_events": {"not_null_cols": ("event_id", "user_id", "episode_id", "event_ts"), "values": {"event_type": EVENT_TYPES}},
+    "quarantine_events": {"values": {"issue_type": ISSUE_TYPES}},
+    "fact_events": {"not_null_cols": ("Event ID", "Event Timestamp", "User ID", "Episode ID"), "values": {"Event Type": EVENT_TYPES},
+                    "below": {"Event Timestamp": ACCEPTED_START}},
+}
+FACT_KEY = "Event ID"
+# Ids of the fact that a dimension must have, under the same name.
+FACT_REFERENCES = ("User ID", "Episode ID")
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -39,9 +52,9 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(_c(column).isNull())
 
 
-def unique(df: DataFrame, column: str) -> DataFrame:
-    """One row per repeated non-null value, with its count."""
-    return df.where(_c(column).isNotNull()).groupBy(_c(column)).count().where(F.col("count") > 1)
+def unique(df: DataFrame, column: str, *within: str) -> DataFrame:
+    """One row per repeated non-null value (within the same ``within``, if given), with its count."""
+    return df.where(_c(column).isNotNull()).groupBy(*within, _c(column)).count().where(F.col("count") > 1)
 
 
 def accepted_values(df: DataFrame, column: str, values: tuple[str, ...]) -> DataFrame:
@@ -104,27 +117,90 @@ def run_checks(staged: DataFrame, quarantine: DataFrame, staged_users: DataFrame
 
     Dimensions and the fact are given as stored, with their display labels.
     """
-    pieces = [
-        _row_checks(staged, "stage_events", ("event_id", "user_id", "episode_id", "event_ts"),
-                    values={"event_type": EVENT_TYPES}),
-        _row_checks(quarantine, "quarantine_events", values={"issue_type": ISSUE_TYPES}),
+    return _with_status([
+        *(_row_checks(df, table, **ROW_CHECKS[table]) for table, df in
+          (("stage_events", staged), ("quarantine_events", quarantine), ("fact_events", fact_stored))),
+        *_dimension_checks(staged_users, staged_episodes, dim_users_stored, dim_episodes_stored),
+        _unique_check(fact_stored, "fact_events", FACT_KEY),
+        *(_relationship_check(fact_stored, c, parent, c, "fact_events") for c, parent in
+          zip(FACT_REFERENCES, (dim_users_stored, dim_episodes_stored))),
+    ])
+
+
+def _dimension_checks(staged_users: DataFrame, staged_episodes: DataFrame, dim_users_stored: DataFrame,
+                      dim_episodes_stored: DataFrame) -> list[DataFrame]:
+    return [
         _row_checks(staged_users, "stage_users", ("user_id",)),
         _row_checks(staged_episodes, "stage_episodes", ("episode_id", "podcast_id")),
         _unique_check(dim_episodes_stored, "dim_episodes", "Episode ID"),
         _row_checks(dim_episodes_stored, "dim_episodes", ("Episode ID", "Podcast ID", "Duration (seconds)")),
         _unique_check(dim_users_stored, "dim_users", "User ID"),
         _row_checks(dim_users_stored, "dim_users", ("User ID",)),
-        _unique_check(fact_stored, "fact_events", "Event ID"),
-        _row_checks(fact_stored, "fact_events", ("Event ID", "Event Timestamp", "User ID", "Episode ID"),
-                    values={"Event Type": EVENT_TYPES}, below={"Event Timestamp": ACCEPTED_START}),
-        _relationship_check(fact_stored, "User ID", dim_users_stored, "User ID", "fact_events"),
-        _relationship_check(fact_stored, "Episode ID", dim_episodes_stored, "Episode ID", "fact_events"),
     ]
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")) \
-        .select(*RESULT_COLUMNS)
+
+
+def _with_status(pieces: list[DataFrame]) -> DataFrame:
+    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
+    return reduce(DataFrame.unionByName, pieces).withColumn("status", status).select(*RESULT_COLUMNS)
+
+
+# ---- checks from partial results ---------------------------------------------------------------
+
+def partial_checks(df: DataFrame, table: str, per: Sequence[str] = ()) -> DataFrame:
+    """What rows of an event table mean for its checks, one row per column, check and value:
+    (``per``..., table, column, check, value, n).
+
+    Partial results of separate rows add up, so those of new rows are enough to bring
+    earlier ones up to date, and rows that are gone count negatively. ``value`` names a disallowed value or, for
+    relationships, each id that the rows refer to: dimensions may lose or gain it later.
+    """
+    rules = ROW_CHECKS[table]
+    found = [_finding(c, "not_null", _c(c).isNull()) for c in rules.get("not_null_cols", ())]
+    found += [_finding(c, "accepted_values", ~_c(c).isin(*allowed), _c(c)) for c, allowed in rules.get("values", {}).items()]
+    found += [_finding(c, "accepted_range", _c(c) < _wall_clock(bound)) for c, bound in rules.get("below", {}).items()]
+    if table == "fact_events":
+        found += [_finding(c, "relationships", _c(c).isNotNull(), _c(c)) for c in FACT_REFERENCES]
+    findings = df.select(*per, F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
+    parts = findings.groupBy(*per, "column", "check", "value").agg(F.count("*").alias("n"))
+    return parts.select(*per, F.lit(table).alias("table"), "column", "check", "value", "n")
+
+
+def _finding(column: str, check: str, fails: Column, value: Column | None = None) -> Column:
+    return F.when(fails, F.struct(F.lit(column).alias("column"), F.lit(check).alias("check"),
+                                  (F.lit(None) if value is None else value).cast("string").alias("value")))
+
+
+def partial_fact_checks(fact: DataFrame, date_col: str = "event_date") -> DataFrame:
+    """Partial results per day of the fact (with display labels and a date). Copies of an event share
+    its date, so repeated keys are found within each day."""
+    repeated = unique(fact, FACT_KEY, date_col).select(
+        date_col, F.lit("fact_events").alias("table"), F.lit(FACT_KEY).alias("column"), F.lit("unique").alias("check"),
+        _c(FACT_KEY).alias("value"), F.col("count").alias("n"))
+    return partial_checks(fact, "fact_events", (date_col,)).unionByName(repeated)
+
+
+def merge_partial(parts: DataFrame) -> DataFrame:
+    """Add up partial results."""
+    return parts.groupBy("table", "column", "check", "value").agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def checks_from_partial(parts: DataFrame, staged_users: DataFrame, staged_episodes: DataFrame,
+                        dim_users_stored: DataFrame, dim_episodes_stored: DataFrame) -> DataFrame:
+    """The same rows as ``run_checks``, from partial results of the event tables instead of their rows."""
+    declared = [("fact_events", FACT_KEY, "unique"), *(("fact_events", c, "relationships") for c in FACT_REFERENCES)]
+    for table, rules in ROW_CHECKS.items():
+        for check, columns in zip(("not_null", "accepted_values", "accepted_range"), (rules.get(k, ()) for k in ("not_null_cols", "values", "below"))):
+            declared += [(table, c, check) for c in columns]
+    known = reduce(DataFrame.unionByName, (
+        parent.select(F.lit(c).alias("column"), F.lit("relationships").alias("check"), _c(c).alias("value")).distinct()
+        for c, parent in zip(FACT_REFERENCES, (dim_users_stored, dim_episodes_stored))))
+    failing = merge_partial(parts).join(known, ["column", "check", "value"], "left_anti")
+    # These two count values, the others rows.
+    weight = F.when(F.col("check").isin("accepted_values", "unique"), 1).otherwise(F.col("n"))
+    counts = failing.groupBy("table", "column", "check").agg(F.sum(weight).alias("failures"))
+    events = parts.sparkSession.createDataFrame(declared, "table string, column string, check string").join(
+        counts, ["table", "column", "check"], "left").withColumn("failures", F.coalesce("failures", F.lit(0)).cast("long"))
+    return _with_status([events, *_dimension_checks(staged_users, staged_episodes, dim_users_stored, dim_episodes_stored)])
 
 
 # ---- reports over the raw table and the models -------------------------------------------------

@@ -24,6 +24,8 @@ EVENTS_PER_BUCKET = 2_000_000
 BUCKET = "bucket"
 KEYS = {"fact_events": "event_id", "user_sessions": "session_id", "episode_engagement": "episode_id", "user_session_metrics": "user_id"}
 CHANGES = "model string, row_key string, change string"
+# Partial check results: of staged and quarantined events, and of the fact by day.
+EVENT_CHECKS, FACT_CHECKS = "event_checks", "fact_checks"
 # Marks of the stored tables.
 LOADED_UNTIL, BUCKETS = "loaded_until", "buckets"
 
@@ -43,12 +45,13 @@ def refresh_models(tables: VersionedTables, raw: DataFrame, models: Collection[s
     change = tables.change()
     change.marks[LOADED_UNTIL] = until
     labelled = staging.classify_lines(fresh).persist()
-    change.append("quarantine_events", staging.quarantine_from_classified(labelled))
-    changed = _take_in(change, base, staging.staged_from_classified(labelled), models)
+    quarantined = change.append("quarantine_events", staging.quarantine_from_classified(labelled))
+    changed = _take_in(change, base, staging.staged_from_classified(labelled), quality.partial_checks(quarantined, "quarantine_events"), models)
     labelled.unpersist()
     change.commit()
     for name in "stage_events", "quarantine_events":
         merge_small_parts(tables, name)
+    merge_small_parts(tables, EVENT_CHECKS, combine=quality.merge_partial)
     return changed
 
 
@@ -63,21 +66,26 @@ def repair_quarantine(tables: VersionedTables) -> DataFrame:
     repaired = change.append("repaired_events", repaired)
     if not repaired.isEmpty():
         change.replace_parts("quarantine_events", base.parts["quarantine_events"], left)
-        _take_in(change, base, repaired.drop("issue_type"))
+        gone = quality.partial_checks(repaired, "quarantine_events").withColumn("n", -F.col("n"))
+        _take_in(change, base, repaired.drop("issue_type"), gone)
         change.commit()
     return repaired
 
 
-def _take_in(change: Change, base: Version, staged: DataFrame, models: Collection[str] = tuple(KEYS)) -> DataFrame:
-    """Add events to all models; the model rows this changes."""
+def _take_in(change: Change, base: Version, staged: DataFrame, quarantine_checks: DataFrame, models: Collection[str] = tuple(KEYS)) -> DataFrame:
+    """Add events to all models, and what they mean for the checks; the model rows this changes."""
     events = change.append("stage_events", staged)
     buckets = change.marks[BUCKETS] = base.marks.get(BUCKETS) or events.count() // EVENTS_PER_BUCKET + 1
     hashed = lambda key: F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
     changed = [change.tables.spark.createDataFrame([], CHANGES)]
     if "fact_events" in models:
-        day = F.datediff(F.col("event_ts").cast("date"), F.lit("1970-01-01").cast("date"))
-        changed.append(_merge(change, base, "fact_events", events, day, lambda stored: fact_ops.fact_events(stored.unionByName(events)))[1])
+        day = lambda time: F.datediff(F.col(time).cast("date"), F.lit("1970-01-01").cast("date"))
+        rows, changes = _merge(change, base, "fact_events", events, day("event_ts"), lambda stored: fact_ops.fact_events(stored.unionByName(events)))
+        changed.append(changes)
+        labelled = fact_ops.to_display_names(rows).withColumn("event_date", F.col("`Event Timestamp`").cast("date"))
+        _merge(change, base, FACT_CHECKS, fact_ops.with_event_date(events), day("event_date"), lambda _: quality.partial_fact_checks(labelled))
+        change.append(EVENT_CHECKS, quality.partial_checks(events, "stage_events").unionByName(quarantine_checks))
     if "user_sessions" in models:
         own = sess.sessionize(events)
         sessions, rows = _merge(change, base, "user_sessions", own, hashed("user_id"), lambda stored: sess.merge_sessions(stored.unionByName(own)))
@@ -112,13 +120,17 @@ def changed_rows(name: str, before: DataFrame | None, after: DataFrame) -> DataF
 
 
 def check_models(tables: VersionedTables, raw_users: DataFrame, raw_episodes: DataFrame) -> DataFrame:
-    """Run the 24 checks over the models as they are stored now, and keep the results beside them."""
+    """Run the 24 checks over the models as they are stored now, and keep the results beside them.
+
+    Every refresh stores what its events mean for the checks, for the fact once per day. So no event is
+    read here. Needs all models to be kept.
+    """
     version = tables.latest()
     users, episodes = staging.stage_users(raw_users), staging.stage_episodes(raw_episodes)
-    results = quality.run_checks(
-        tables.read("stage_events", version), tables.read("quarantine_events", version), users, episodes,
-        dims.labelled(dims.dim_users(users), dims.USER_DISPLAY_NAMES), dims.labelled(dims.dim_episodes(episodes), dims.EPISODE_DISPLAY_NAMES),
-        fact_ops.to_display_names(tables.read("fact_events", version)))
+    parts = tables.read(FACT_CHECKS, version).drop("event_date").unionByName(tables.read(EVENT_CHECKS, version))
+    results = quality.checks_from_partial(
+        parts, users, episodes,
+        dims.labelled(dims.dim_users(users), dims.USER_DISPLAY_NAMES), dims.labelled(dims.dim_episodes(episodes), dims.EPISODE_DISPLAY_NAMES))
     change = tables.change()
     stored = change.append("check_results", results.withColumn("version", F.lit(version.number)))
     change.commit()

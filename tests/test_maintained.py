@@ -5,8 +5,9 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from earshot.operators import engagement, fact, sessions, staging
+from earshot.operators import dimensions, engagement, fact, quality, sessions, staging
 from earshot.plans import maintained
 from earshot.plans.maintained import check_models, refresh_models, repair_quarantine
 from earshot.sources.versions import VersionedTables
@@ -61,9 +62,57 @@ def test_refreshed_models_equal_rebuilt_ones(spark, tmp_path, monkeypatch):
     assert {c for c in changes.values()} == {"added", "changed", "removed"}
     number = tables.latest().number
     assert refresh_models(tables, raw).count() == 0 and tables.latest().number == number
-    nobody = spark.createDataFrame([], "user_id string, signup_date date, country string")
-    nothing = spark.createDataFrame([], "episode_id string, podcast_id string, title string, release_date date, duration_seconds int")
-    assert check_models(tables, nobody, nothing).count() == 24
+
+
+def full_checks(tables, users, episodes):
+    """The checks over all stored rows."""
+    users, episodes = staging.stage_users(users), staging.stage_episodes(episodes)
+    return quality.run_checks(
+        tables.read("stage_events"), tables.read("quarantine_events"), users, episodes,
+        dimensions.labelled(dimensions.dim_users(users), dimensions.USER_DISPLAY_NAMES),
+        dimensions.labelled(dimensions.dim_episodes(episodes), dimensions.EPISODE_DISPLAY_NAMES), fact.to_display_names(tables.read("fact_events")))
+
+
+def test_checks_after_a_load_equal_full_ones(spark, tmp_path, raw_from_lines):
+    tables = VersionedTables(spark, str(tmp_path))
+    users = spark.createDataFrame([(f"u{n % 7}", None, "DE") for n in range(8)] + [(None, None, None)], "user_id string, signup_date date, country string")
+    episodes = spark.createDataFrame([("e1", None, "t", None, 5)], "episode_id string, podcast_id string, title string, release_date date, duration_seconds int")
+    before_range = {"user_id": "u1", "episode_id": "e9", "timestamp": "2023-05-05T00:00:00", "event_type": "play"}
+    # Made up: one event from before the accepted range, one that can be repaired and one that can't.
+    odd = [json.dumps(before_range | change) for change in ({}, {"event_type": "PLAY", "user_id": "u8"}, {"event_type": "x"})]
+    loads = made_up_loads(spark).unionByName(raw_from_lines(odd, loaded_at=dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)))
+    results = lambda df: {tuple(r[c] for c in quality.RESULT_COLUMNS) for r in df.collect()}
+    for step in "2024-03-01", "2024-03-02", "2024-03-03", "repair":
+        if step == "repair":
+            assert repair_quarantine(tables).count() == 1
+        else:
+            refresh_models(tables, loads.where(f"source_file_loaded_at <= '{step}'"))
+        # Ids are missing from a dimension in some steps only.
+        known = users.where("user_id is null or user_id > 'u2'") if step == "2024-03-02" else users
+        checked = results(check_models(tables, known, episodes))
+        assert len(checked) == 24 and checked == results(full_checks(tables, known, episodes))
+    assert {(column, failures) for table, column, check, failures, _ in checked if check == "accepted_range"} == {("Event Timestamp", 2)}
+
+
+def test_partial_results_of_broken_rows_add_up(spark):
+    """Staging lets no such rows through, but the checks are there to notice if it ever does."""
+    day = dt.datetime(2024, 1, 1)
+    rows = [("a", day, "u", "e", "play", 1), ("a", day, "u", "e", "play", 2), ("b", day, None, "e", "x", 1), ("c", day, "v", "e", "x", 1),
+            (None, day, "v", None, "y", 1), (None, day + dt.timedelta(days=1), "v", "f", "y", 1)]
+    table = spark.createDataFrame(rows, "event_id string, event_ts timestamp_ntz, user_id string, episode_id string, event_type string, duration int")
+    quarantine = spark.createDataFrame([("new",), ("new",), ("other_issue",), (None,)], "issue_type string")
+    users = spark.createDataFrame([("u", None, None)], "`User ID` string, `Signup Date` date, Country string")
+    episodes = spark.createDataFrame([("e", None, None)], "`Episode ID` string, `Podcast ID` string, `Duration (seconds)` int")
+    dims = spark.createDataFrame([("u",)], "user_id string"), spark.createDataFrame([("e", "p")], "episode_id string, podcast_id string"), users, episodes
+    labelled = fact.to_display_names(table)
+    parts = quality.partial_fact_checks(labelled.withColumn("event_date", F.to_date("`Event Timestamp`"))).drop("event_date")
+    for half in "event_id is null", "event_id is not null":
+        parts = parts.unionByName(quality.partial_checks(table.where(half), "stage_events"))
+    for half in "issue_type = 'new'", "issue_type is null or issue_type != 'new'":
+        parts = parts.unionByName(quality.partial_checks(quarantine.where(half), "quarantine_events"))
+    found = {tuple(r) for r in quality.checks_from_partial(parts, *dims).collect()}
+    assert found == {tuple(r) for r in quality.run_checks(table, quarantine, *dims, labelled).collect()}
+    assert ("fact_events", "Event ID", "unique", 1, "fail") in found and ("fact_events", "User ID", "relationships", 3, "fail") in found
 
 
 def test_an_old_event_leaves_other_listeners_alone(spark, tmp_path, monkeypatch, raw_from_lines):
