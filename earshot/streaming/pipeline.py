@@ -12,11 +12,13 @@ also combines them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ from earshot.sources.versions import Change, Version, VersionedTables, merge_sma
 #: So many parts of an output are merged at a time.
 TOGETHER = 6
 
+# Keeps state on the executors' disks rather than in memory; a micro-batch saves only its changes.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -169,6 +177,35 @@ def _new_fact_rows(tables: VersionedTables, version: Version, events: DataFrame)
     return rows.select(*fact_ops.FACT_COLUMNS, "event_date")
 
 
+def fact_stream(tables: VersionedTables, raw: DataFrame, checkpoint: str, together: int = TOGETHER) -> DataFrame:
+    """Keep the fact, with each event key once, and its counts per day and type current. Returns the fact.
+
+    Spark's state store remembers the keys seen so far, so a batch finds known ones
+    without reading the stored fact, however late they come. The state is saved with the checkpoint and grows with the
+    number of keys. It is dealt over as many tasks as ``spark.sql.shuffle.partitions`` says at the
+    first start. Keep this fact in tables of its own: keys that another job adds aren't known here.
+    """
+    for key, value in STATE_CONF.items():
+        tables.spark.conf.set(key, value)
+    apply_pipeline_conf(tables.spark)
+    events = staging.stage_events(raw)
+    # A retrying client can send one event very often; most copies go before they meet in one task.
+    new = events.mapInArrow(_first_copies, events.schema).dropDuplicates(["event_id"])
+
+    def add_batch(change: Change, version: Version, batch: DataFrame) -> None:
+        added = change.append("fact_events", fact_ops.with_event_date(batch).select(*fact_ops.FACT_COLUMNS, "event_date"))
+        change.append("daily_event_counts", added.groupBy("event_date", "event_type").agg(F.count("*").alias("events")))
+
+    keep_outputs(tables, new, checkpoint, {name: EVENT_TABLES[name] for name in ("fact_events", "daily_event_counts")}, add_batch, together)
+    return tables.read("fact_events").select(*fact_ops.FACT_COLUMNS)
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first = np.unique(batch["event_id"].dictionary_encode().indices, return_index=True)
+        yield batch.take(pa.array(first))
+
+
 def daily_counts(tables: VersionedTables) -> DataFrame:
     """Current de-duplicated events per (event_date, event_type)."""
     return _sum_counts(tables.read("daily_event_counts"))
