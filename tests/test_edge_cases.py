@@ -117,3 +117,11 @@ def test_reload_same_file_doubles_sessions_not_fact(raw_from_lines):
     assert fact.fact_events(twice).count() == fact.fact_events(once).count()
     total = lambda df: sessions.sessionize(df).agg(F.sum("session_duration")).first()[0]
     assert total(twice) == 2 * total(once)
+
+
+def test_only_quarantined_events_keep_their_text(raw_from_lines):
+    raw = raw_from_lines([_event(), _event(event_type="PLAY"), "{broken", " "])
+    kept = staging.without_valid_text(staging.classify_lines(raw))
+    assert [(r["data"] is None, r["issue_type"]) for r in kept.collect()] == [(True, None), (False, "invalid_event_type")]
+    for rows in staging.staged_from_classified, staging.quarantine_from_classified:
+        assert rows(kept).collect() == rows(staging.classify_lines(raw)).collect()
