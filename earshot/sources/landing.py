@@ -18,6 +18,7 @@ import posixpath
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,7 +127,7 @@ def land_logged(tables: VersionedTables, files: Sequence[str], load: str, loaded
         step = left[start:start + files_per_step]
         paths, first = [path for _, path in step], loaded_at + dt.timedelta(microseconds=step[0][0])
         lines = stamp_loads(spark, read_event_lines(spark, paths), paths, first).select(*RAW_COLUMNS)
-        labelled = classify_lines(lines).select(*RAW_COLUMNS, "line_kind").persist()
+        labelled = classify_lines(lines).select(*RAW_COLUMNS, "line_kind").persist(StorageLevel.DISK_ONLY)
         change = tables.change()
         change.append("raw_event_files", landed_from_classified(labelled))
         change.append("dead_letters", dead_letters_from_classified(labelled))
