@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def refresh_models(tables: VersionedTables, raw: DataFrame, models: Collection[s
         return tables.spark.createDataFrame([], CHANGES)
     change = tables.change()
     change.marks[LOADED_UNTIL] = until
-    labelled = staging.classify_lines(fresh).persist()
+    labelled = staging.without_valid_text(staging.classify_lines(fresh)).persist(StorageLevel.DISK_ONLY)
     quarantined = change.append("quarantine_events", staging.quarantine_from_classified(labelled))
     changed = _take_in(change, base, staging.staged_from_classified(labelled), quality.partial_checks(quarantined, "quarantine_events"), models)
     labelled.unpersist()
