@@ -8,6 +8,8 @@ marts and checks read those tables, never the raw text.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,10 +61,24 @@ def build_models(spark: SparkSession, raw: DataFrame, raw_users: DataFrame, raw_
     """Build and store every model (dimensions and fact with display labels).
     Staging and sessions are also views that SQL can query by name."""
     apply_pipeline_conf(spark)
-    labelled = staging.classify_lines(raw).persist(StorageLevel.DISK_ONLY)  # parsed once, for both
+    with labelled_once(raw) as labelled:
+        return build_labelled(labelled, raw_users, raw_episodes, store)
+
+
+@contextmanager
+def labelled_once(raw: DataFrame) -> Iterator[DataFrame]:
+    """The raw events, labelled and kept on disk with their load times, for builds over all or some of them."""
+    labelled = staging.without_valid_text(staging.classify_lines(raw), "source_file_loaded_at").persist(StorageLevel.DISK_ONLY)
+    try:
+        yield labelled
+    finally:
+        labelled.unpersist()
+
+
+def build_labelled(labelled: DataFrame, raw_users: DataFrame, raw_episodes: DataFrame, store: TableStore) -> Build:
+    """``build_models`` from labelled events (see ``labelled_once``)."""
     staged = publish_view(store.save(staging.staged_from_classified(labelled), "stage_events"), "stage_events")
     quarantine = publish_view(store.save(staging.quarantine_from_classified(labelled), "quarantine_events"), "quarantine_events")
-    labelled.unpersist()
     users = publish_view(staging.stage_users(raw_users), "stage_users")
     episodes = publish_view(staging.stage_episodes(raw_episodes), "stage_episodes")
     session_view = publish_view(store.save(sessions.sessionize(staged), "user_sessions"), "user_sessions")

@@ -4,7 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
-from earshot.plans import build
+from earshot.operators import staging
+from earshot.plans import build, jobs
 from earshot.sources.tables import TableStore
 from tests.fixtures import GOLDEN_EPISODES, GOLDEN_LINES, GOLDEN_USERS
 
@@ -59,3 +60,12 @@ def test_strict_failure_leaves_the_stored_table(spark):
     with pytest.raises(PySparkException):
         build.store_staged_strict(bad, store)
     assert store.load("stage_events").count() == 5
+
+
+def test_two_builds_parse_each_line_once(spark, monkeypatch, tmp_path):
+    classified, classify = [], staging.classify_lines
+    monkeypatch.setattr(staging, "classify_lines", lambda raw, *rest: classified.append(raw) or classify(raw, *rest))
+    for name, table in zip(("raw_event_files", "raw_users", "raw_episodes"), _tables(spark, GOLDEN_LINES)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.check_history(spark, str(tmp_path)).count() == 48
+    assert len(classified) == 1
