@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from earshot.llm.repeated_bytes import remove_repeated_bytes
+from earshot.llm.repeated_bytes import GROUP, _parts, remove_repeated_bytes
 from earshot.llm.repeated_words import remove_repeated_words
 from earshot.llm.suffix_array import suffix_array
 
@@ -49,6 +49,13 @@ def removed_bytes(texts, width):
     return out
 
 
+def test_short_texts_are_scanned_in_small_groups():
+    texts = [b"x" * 2000] * 400 + [b"y" * 700_000]
+    groups = list(_parts(texts, 400))
+    assert sum(len(part) for group in groups for _, _, part in group) == 400 * 2000 + 700_000 + 399
+    assert all(len(group) == 1 or sum(len(part) for _, _, part in group[:-1]) < GROUP for group in groups)
+
+
 def test_repeated_bytes_match_brute_force(spark):
     texts = made_up_texts()
     rows = [(n if n % 9 else None, t, "clash", 1) for n, t in enumerate(texts)]
