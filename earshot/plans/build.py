@@ -21,7 +21,7 @@ from earshot.operators import dimensions as dims
 from earshot.operators import fact as fact_ops
 from earshot.operators import quality, sessions, staging
 from earshot.operators.engagement import episode_engagement
-from earshot.session import apply_pipeline_conf
+from earshot.session import apply_pipeline_conf, side_by_side
 from earshot.sources.export import export_csv, read_export
 from earshot.sources.tables import TableStore, publish_view
 
@@ -61,34 +61,39 @@ def build_models(spark: SparkSession, raw: DataFrame, raw_users: DataFrame, raw_
     """Build and store every model (dimensions and fact with display labels).
     Staging and sessions are also views that SQL can query by name."""
     apply_pipeline_conf(spark)
-    with labelled_once(raw) as labelled:
-        return build_labelled(labelled, raw_users, raw_episodes, store)
+    with sorted_once(raw) as events:
+        return build_sorted(events, raw_users, raw_episodes, store)
 
 
 @contextmanager
-def labelled_once(raw: DataFrame) -> Iterator[DataFrame]:
-    """The raw events, labelled and kept on disk with their load times, for builds over all or some of them."""
-    labelled = staging.without_valid_text(staging.classify_lines(raw), "source_file_loaded_at").persist(StorageLevel.DISK_ONLY)
+def sorted_once(raw: DataFrame) -> Iterator[DataFrame]:
+    """The raw events as staged and quarantined ones, kept on disk with their load times, for builds over all or some of them."""
+    events = staging.sorted_events(staging.classify_lines(raw), "source_file_loaded_at").persist(StorageLevel.DISK_ONLY)
     try:
-        yield labelled
+        yield events
     finally:
-        labelled.unpersist()
+        events.unpersist()
 
 
-def build_labelled(labelled: DataFrame, raw_users: DataFrame, raw_episodes: DataFrame, store: TableStore) -> Build:
-    """``build_models`` from labelled events (see ``labelled_once``)."""
-    staged = publish_view(store.save(staging.staged_from_classified(labelled), "stage_events"), "stage_events")
-    quarantine = publish_view(store.save(staging.quarantine_from_classified(labelled), "quarantine_events"), "quarantine_events")
+def build_sorted(events: DataFrame, raw_users: DataFrame, raw_episodes: DataFrame, store: TableStore) -> Build:
+    """``build_models`` from sorted events (see ``sorted_once``). Models that don't need each other are stored side by side."""
+    staged = publish_view(store.save(events.where("valid is not null").select("valid.*"), "stage_events"), "stage_events")
     users = publish_view(staging.stage_users(raw_users), "stage_users")
     episodes = publish_view(staging.stage_episodes(raw_episodes), "stage_episodes")
-    session_view = publish_view(store.save(sessions.sessionize(staged), "user_sessions"), "user_sessions")
-
-    dim_users_stored = store.save(dims.labelled(dims.dim_users(users), dims.USER_DISPLAY_NAMES), "dim_users")
-    dim_episodes_stored = store.save(dims.labelled(dims.dim_episodes(episodes), dims.EPISODE_DISPLAY_NAMES),
-                                     "dim_episodes")
-    fact_stored = store.save(fact_ops.to_display_names(fact_ops.fact_events(staged)), "fact_user_events")
-    engagement = store.save(episode_engagement(staged), "mart_top_episodes")
-    metrics = store.save(sessions.user_session_metrics(session_view), "mart_user_session_metrics")
+
+    def save_sessions() -> tuple[DataFrame, DataFrame]:
+        stored = store.save(sessions.sessionize(staged), "user_sessions")
+        return stored, store.save(sessions.user_session_metrics(stored), "mart_user_session_metrics")
+
+    (session_view, metrics), fact_stored, engagement, quarantine, dim_users_stored, dim_episodes_stored = side_by_side([
+        save_sessions,
+        lambda: store.save(fact_ops.to_display_names(fact_ops.fact_events(staged)), "fact_user_events"),
+        lambda: store.save(episode_engagement(staged), "mart_top_episodes"),
+        lambda: store.save(events.where("invalid is not null").select("invalid.*"), "quarantine_events"),
+        lambda: store.save(dims.labelled(dims.dim_users(users), dims.USER_DISPLAY_NAMES), "dim_users"),
+        lambda: store.save(dims.labelled(dims.dim_episodes(episodes), dims.EPISODE_DISPLAY_NAMES), "dim_episodes")])
+    publish_view(quarantine, "quarantine_events")
+    publish_view(session_view, "user_sessions")
 
     checks = quality.run_checks(staged, quarantine, users, episodes, dim_users_stored, dim_episodes_stored,
                                 fact_stored)

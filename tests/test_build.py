@@ -69,3 +69,20 @@ def test_two_builds_parse_each_line_once(spark, monkeypatch, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert jobs.check_history(spark, str(tmp_path)).count() == 48
     assert len(classified) == 1
+
+
+def test_two_builds_type_each_event_once(spark, monkeypatch, tmp_path):
+    typed, columns = [], staging._typed_event_columns
+    monkeypatch.setattr(staging, "_typed_event_columns", lambda: typed.append(1) or columns())
+    for name, table in zip(("raw_event_files", "raw_users", "raw_episodes"), _tables(spark, GOLDEN_LINES)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.roll_back_build(spark, str(tmp_path)).count() == 5
+    assert len(typed) == 1
+
+
+def test_sorted_events_are_the_staged_and_quarantined_ones(spark):
+    lines = [*GOLDEN_LINES, '{"event_type":"PLAY"}\r', '{"event_type":"play"} }', '{"a":{}} ', "{broken"]  # made up for this test
+    classified = staging.classify_lines(_tables(spark, lines)[0])
+    events = staging.sorted_events(classified)
+    for kind, rows in ("valid", staging.staged_from_classified), ("invalid", staging.quarantine_from_classified):
+        assert sorted(events.where(f"{kind} is not null").select(f"{kind}.*").collect(), key=str) == sorted(rows(classified).collect(), key=str)
